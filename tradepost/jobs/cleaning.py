@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradepost.catalog import read_table
 from tradepost.functions import text as X
 from tradepost.jobs import AS_OF
+from tradepost.jobs import rules_sql as R
 from tradepost.operators import clean, dedup, filters
 
 
@@ -121,3 +122,55 @@ def period_keys(spark, base):
 def snapshot_date(spark, base):
     from tradepost.sources import scans
     return scans.snapshot_dates(read_table(spark, base, "store_objects"))
+
+
+# DuckDB statements computing the same results over the stored tables.
+
+NORMALIZE_MISSING_SQL = f"SELECT * FROM {R.RAW_NORM}"
+MIN_TITLE_FILTER_SQL = "SELECT * FROM listings_raw WHERE title IS NOT NULL AND length(title) > 3"
+DROP_MISSING_KEYS_SQL = f"SELECT * FROM {R.RAW_NORM} WHERE title IS NOT NULL AND url IS NOT NULL"
+FILL_DEFAULTS_SQL = f"""SELECT * REPLACE (coalesce(location, 'Unknown') AS location,
+                              coalesce(price, 'Price Not Listed') AS price) FROM {R.RAW_NORM}"""
+DROP_INCOMPLETE_ROWS_SQL = """SELECT * FROM product_files WHERE file_key IS NOT NULL AND id IS NOT NULL
+  AND name IS NOT NULL AND price IS NOT NULL AND category IS NOT NULL AND timestamp IS NOT NULL"""
+DERIVE_PRICES_SQL = """SELECT *, CAST(price AS DOUBLE) * CAST(1.07 AS DOUBLE) AS price_with_tax,
+  CAST(price AS DOUBLE) * CAST(0.9 AS DOUBLE) AS discount_price,
+  TIMESTAMP '2026-01-01 00:00:00' AS processed_at FROM product_files"""
+VALID_URL_FILTER_SQL = f"SELECT * FROM listings_raw WHERE coalesce(regexp_matches(url, '{R.ITEM_PATTERN}'), false)"
+MAX_TITLE_FILTER_SQL = f"SELECT * FROM listings_raw WHERE length({R.title_clean('title')}) < 200"
+DEDUP_KEEP_FIRST_SQL = """SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY seq) rn
+  FROM listings_raw) WHERE rn = 1"""
+DEDUP_KEEP_LAST_SQL = """SELECT * EXCLUDE (rn) FROM (SELECT substr(run_id, 1, 8) AS day, *,
+  row_number() OVER (PARTITION BY substr(run_id, 1, 8), url ORDER BY seq DESC) rn FROM listings_detailed) WHERE rn = 1"""
+CAP_PER_SEARCH_SQL = """WITH lim AS (SELECT run_id, keyword, min(max_items) AS max_items FROM search_runs GROUP BY 1, 2)
+SELECT l.* EXCLUDE (pos) FROM (SELECT r.*, dense_rank() OVER (PARTITION BY run_id, keyword ORDER BY seq) AS pos
+                 FROM listings_raw r) l
+LEFT JOIN lim ON l.run_id = lim.run_id AND l.keyword = lim.keyword
+WHERE lim.max_items IS NULL OR l.pos <= lim.max_items"""
+PARSE_PRICE_SQL = f"SELECT price, {R.parse_price('price')} AS price_numeric FROM (SELECT DISTINCT price FROM listings_raw)"
+PRICE_CATEGORY_SQL = f"""SELECT price, p AS price_numeric, {R.price_category('p')} AS price_category
+  FROM (SELECT price, {R.parse_price('price')} AS p FROM (SELECT DISTINCT price FROM listings_raw))"""
+NORMALIZE_TITLE_SQL = f"""SELECT title, {R.title_clean('title')} AS title_clean, lower({R.title_clean('title')}) AS title_lower
+  FROM (SELECT DISTINCT title FROM listings_raw)"""
+TITLECASE_LOCATION_SQL = f"""SELECT location, {R.title_case(R.strip('location'))} AS location_clean
+  FROM (SELECT DISTINCT location FROM listings_raw)"""
+PHONE_MODEL_SQL = f"""SELECT title, {R.phone_model('lower(' + R.title_clean('title') + ')')} AS phone_model
+  FROM (SELECT DISTINCT title FROM listings_raw)"""
+COERCE_TIMESTAMP_SQL = f"""SELECT scraped_at, {R.coerce_ts('scraped_at')} AS scraped_ts
+  FROM (SELECT DISTINCT scraped_at FROM listings_raw)"""
+DAYS_SINCE_SQL = f"""SELECT scraped_at, {R.days_since(R.coerce_ts('scraped_at'))} AS days_since_scraped
+  FROM (SELECT DISTINCT scraped_at FROM listings_raw)"""
+PERIOD_KEYS_SQL = """SELECT search_id, strftime(started_at, '%Y%m%d_%H%M%S') AS run_key,
+  strftime(started_at, '%Y%m%d_%H') AS hour_key, strftime(started_at, '%Y%m%d') AS day_key,
+  replace(keyword, ' ', '_') AS keyword_slug FROM search_runs"""
+SNAPSHOT_DATE_SQL = r"""SELECT key, CASE WHEN contains(name, 'marketplace_raw_')
+    AND regexp_full_match(substr(replace(replace(name, 'marketplace_raw_', ''), '.csv', ''), 1, 8), '[0-9]{8}')
+  THEN CAST(try_strptime(substr(replace(replace(name, 'marketplace_raw_', ''), '.csv', ''), 1, 8), '%Y%m%d') AS DATE)
+  END AS file_date
+FROM (SELECT key, regexp_extract(key, '[^/]*$', 0) AS name FROM store_objects
+      WHERE bucket = 'marketplace-data' AND starts_with(key, 'raw/'))"""
+CLEAN_LISTINGS_SQL = R.CLEAN_SQL
+FLAG_PRICE_OUTLIERS_SQL = f"""WITH p AS (SELECT seq, price, {R.parse_price('price')} AS price_numeric FROM listings_raw),
+b AS (SELECT quantile_cont(price_numeric, 0.01) lo, quantile_cont(price_numeric, 0.99) hi FROM p)
+SELECT seq, price, price_numeric,
+  coalesce(price_numeric < (SELECT lo FROM b) OR price_numeric > (SELECT hi FROM b), false) AS is_price_outlier FROM p"""

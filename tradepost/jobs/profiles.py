@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradepost.catalog import read_table
 from tradepost.jobs import AS_OF
+from tradepost.jobs import rules_sql as R
 from tradepost.operators import clean, profile, quality
 
 
@@ -124,3 +125,106 @@ def verification_report(spark, base):
 
 def run_summary(spark, base):
     return quality.run_summary(read_table(spark, base, "search_runs"), _raw(spark, base))
+
+
+# DuckDB statements computing the same results over the stored tables.
+_PROFILED = ["seq", "title", "price", "location", "url", "image_url", "scraped_at", "keyword",
+             "search_location", "radius_km"]
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT run_id, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS missing "
+    f"FROM {R.RAW_NORM} GROUP BY run_id" for c in _PROFILED)
+DUPLICATE_COUNT_SQL = f"""SELECT run_id, count(*) AS rows, count(*) - {R.distinct_with_null('url')} AS duplicates
+  FROM listings_raw GROUP BY run_id"""
+PRICE_QUANTILES_SQL = f"""SELECT keyword, quantile_cont(p, 0.01) AS p1, quantile_cont(p, 0.99) AS p99
+  FROM (SELECT keyword, {R.parse_price('price')} AS p FROM listings_raw) GROUP BY keyword"""
+PRICE_STATS_SQL = f"""SELECT keyword, count(p) AS n, avg(p) AS mean, median(p) AS median, stddev_samp(p) AS stddev,
+  min(p) AS min, max(p) AS max FROM (SELECT keyword, {R.parse_price('price')} AS p FROM listings_raw) GROUP BY keyword"""
+DETAIL_COVERAGE_SQL = f"""SELECT run_id, count(*) AS rows, count(condition) AS with_condition,
+  count(description) AS with_description FROM {R.DETAILED_NORM} GROUP BY run_id"""
+RAW_PRICE_RANGE_SQL = f"""SELECT run_id, min(price) AS min_text, max(price) AS max_text,
+  min({R.parse_price('price')}) AS min_value, max({R.parse_price('price')}) AS max_value
+  FROM {R.RAW_NORM} GROUP BY run_id"""
+DISTINCT_VALUES_SQL = f"""SELECT run_id, location, first_seq,
+  CAST(row_number() OVER (PARTITION BY run_id ORDER BY first_seq, location) AS INTEGER) AS ord
+  FROM (SELECT run_id, location, min(seq) AS first_seq FROM {R.RAW_NORM} WHERE location IS NOT NULL GROUP BY 1, 2)"""
+KEYWORD_YIELD_SQL = f"""SELECT s.search_id, s.run_id, s.keyword, coalesce(y.items, 0) AS items,
+  coalesce(u.run_unique, 0) AS run_unique
+FROM search_runs s
+LEFT JOIN (SELECT run_id, keyword, count(*) AS items FROM listings_raw GROUP BY 1, 2) y
+  ON s.run_id = y.run_id AND s.keyword = y.keyword
+LEFT JOIN (SELECT run_id, {R.distinct_with_null('url')} AS run_unique FROM listings_raw GROUP BY 1) u
+  ON s.run_id = u.run_id"""
+RUN_QUALITY_SCORECARD_SQL = f"""SELECT run_id, count(*) AS rows, count(*) FILTER (WHERE title IS NULL) AS missing_title,
+  count(*) FILTER (WHERE price IS NULL) AS missing_price, count(*) - {R.distinct_with_null('url')} AS duplicate_urls,
+  count(*) FILTER (WHERE price IS NOT NULL AND price <> 'Price Not Listed' AND {R.parse_price('price')} IS NULL) AS bad_price,
+  count(*) FILTER (WHERE scraped_at IS NOT NULL AND {R.coerce_ts('scraped_at')} IS NULL) AS bad_time
+FROM {R.RAW_NORM} GROUP BY run_id"""
+LISTING_LIFECYCLE_SQL = f"""SELECT url, min(run_id) AS first_run, max(run_id) AS last_run, count(*) AS sightings,
+  count(DISTINCT substr(run_id, 1, 8)) AS days_seen, count(DISTINCT price) AS distinct_prices
+FROM {R.DETAILED_NORM} WHERE url IS NOT NULL GROUP BY url"""
+LISTING_PRICE_CHANGES_SQL = f"""SELECT url, run_id, seq, prev AS old_price, price AS new_price FROM (
+  SELECT url, run_id, seq, price, lag(price) OVER w AS prev, row_number() OVER w AS rn
+  FROM {R.DETAILED_NORM} WHERE url IS NOT NULL WINDOW w AS (PARTITION BY url ORDER BY run_id, seq))
+WHERE rn > 1 AND prev IS DISTINCT FROM price"""
+CROSS_KEYWORD_OVERLAP_SQL = """WITH r AS (SELECT run_id, keyword, min(keyword_rank) AS keyword_rank FROM search_runs GROUP BY 1, 2)
+SELECT l.run_id, l.url, count(DISTINCT l.keyword) AS keywords, arg_min(l.keyword, (r.keyword_rank, l.seq, l.keyword)) AS kept_keyword
+FROM listings_raw l JOIN r ON l.run_id = r.run_id AND l.keyword = r.keyword
+WHERE l.url IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT l.keyword) >= 2"""
+DAILY_MODEL_PRICES_SQL = f"""WITH k AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT substr(run_id, 1, 8) AS day, url, title, price,
+           row_number() OVER (PARTITION BY substr(run_id, 1, 8), url ORDER BY seq) rn
+    FROM listings_raw WHERE url IS NOT NULL) WHERE rn = 1),
+m AS (SELECT day, {R.phone_model('lower(' + R.title_clean('title') + ')')} AS phone_model,
+             {R.parse_price('price')} AS p FROM k)
+SELECT day, phone_model, count(*) AS listings, count(p) AS priced, median(p) AS median_price FROM m GROUP BY 1, 2"""
+BATCH_GATE_SQL = f"""WITH s AS (SELECT run_id, count(*) AS rows, count(*) FILTER (WHERE title IS NULL) AS missing_titles,
+    count(*) - {R.distinct_with_null('url')} AS duplicate_urls FROM {R.RAW_NORM} GROUP BY run_id),
+r AS (SELECT DISTINCT run_id FROM search_runs)
+SELECT r.run_id,
+  CASE WHEN coalesce(s.rows, 0) = 0 THEN 'skip' WHEN s.rows < 3 THEN 'fail'
+       WHEN s.missing_titles > s.rows / 2 THEN 'fail' ELSE 'pass' END AS verdict,
+  coalesce(s.rows, 0) AS rows, coalesce(s.missing_titles, 0) AS missing_titles,
+  coalesce(s.duplicate_urls, 0) AS duplicate_urls
+FROM r LEFT JOIN s ON r.run_id = s.run_id"""
+FIRST_N_PER_GROUP_SQL = f"""SELECT 'run_location' AS kind, run_id AS grp, ord, location AS value
+  FROM ({DISTINCT_VALUES_SQL}) WHERE ord <= 5
+UNION ALL
+SELECT 'bucket_key', bucket, CAST(ord AS INTEGER), key FROM (
+  SELECT bucket, key, row_number() OVER (PARTITION BY bucket ORDER BY key) AS ord FROM store_objects) WHERE ord <= 10"""
+_CLEAN = f"({R.CLEAN_SQL})"
+VALUE_DISTRIBUTION_SQL = f"""WITH c AS {_CLEAN}, t AS (SELECT count(*) AS total FROM c),
+v AS (SELECT 'phone_model' AS dimension, phone_model AS value FROM c
+      UNION ALL SELECT 'price_category', price_category FROM c
+      UNION ALL SELECT 'location_clean', location_clean FROM c)
+SELECT dimension, value, count(*) AS n, count(*) / (SELECT total FROM t) AS share
+FROM v WHERE value IS NOT NULL GROUP BY 1, 2"""
+COMPLETENESS_SQL = f"""SELECT count(*) AS rows, 100.0 * count(title) / NULLIF(count(*), 0) AS title_pct,
+  100.0 * count(price_numeric) / NULLIF(count(*), 0) AS price_pct,
+  100.0 * count(location) / NULLIF(count(*), 0) AS location_pct FROM {_CLEAN}"""
+OUTLIER_RATE_SQL = f"""SELECT count(*) AS rows, count(*) FILTER (WHERE is_price_outlier) AS outliers,
+  100.0 * count(*) FILTER (WHERE is_price_outlier) / NULLIF(count(*), 0) AS outlier_pct FROM {_CLEAN}"""
+DISTINCT_MODELS_SQL = f"SELECT count(DISTINCT phone_model) AS unique_models FROM {_CLEAN}"
+MODEL_BAND_SUMMARY_SQL = f"""SELECT phone_model, price_category, count(*) AS listings, median(price_numeric) AS median_price,
+  count(*) FILTER (WHERE is_price_outlier) AS outliers FROM {_CLEAN} GROUP BY 1, 2"""
+TOP_VALUES_SQL = f"""WITH c AS {_CLEAN},
+v AS (SELECT 'phone_model' AS dimension, phone_model AS value FROM c UNION ALL
+      SELECT 'location_clean', location_clean FROM c),
+n AS (SELECT dimension, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY dimension ORDER BY n DESC, value) AS INTEGER) AS rank FROM n)
+SELECT dimension, rank, value, n FROM r
+WHERE (dimension = 'phone_model' AND rank <= 10) OR (dimension = 'location_clean' AND rank <= 5)"""
+QUALITY_REPORT_SQL = f"""SELECT (SELECT count(*) FROM listings_raw) AS initial_rows, count(*) AS final_rows,
+  (SELECT count(*) FROM listings_raw) - count(*) AS rows_removed,
+  count(*) FILTER (WHERE price_numeric IS NULL) AS missing_prices,
+  count(*) FILTER (WHERE is_price_outlier) AS price_outliers, count(DISTINCT phone_model) AS unique_models,
+  min(price_numeric) AS price_range__min, max(price_numeric) AS price_range__max,
+  avg(price_numeric) AS price_range__mean, median(price_numeric) AS price_range__median FROM {_CLEAN}"""
+RUN_SUMMARY_SQL = f"""WITH dv AS ({DISTINCT_VALUES_SQL}),
+runs AS (SELECT run_id, min(flow) AS flow, list(keyword ORDER BY keyword_rank, search_id) AS keywords,
+    count(*) AS searches, count(*) FILTER (WHERE status IS NULL OR status <> 'success') AS failed_searches
+  FROM search_runs GROUP BY run_id),
+cnt AS (SELECT run_id, count(*) AS rows, count(DISTINCT url) AS unique_urls FROM listings_raw GROUP BY run_id),
+loc AS (SELECT run_id, list(location ORDER BY ord) AS locations FROM dv WHERE ord <= 5 GROUP BY run_id)
+SELECT runs.run_id, flow, keywords, searches, failed_searches, coalesce(rows, 0) AS rows,
+  coalesce(unique_urls, 0) AS unique_urls, coalesce(locations, []) AS locations
+FROM runs LEFT JOIN cnt ON runs.run_id = cnt.run_id LEFT JOIN loc ON runs.run_id = loc.run_id"""

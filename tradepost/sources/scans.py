@@ -10,10 +10,13 @@ from tradepost.functions import text as X
 from tradepost.operators import filters
 
 # CSV dialect shared by the writers and readers: quotes doubled inside quoted
-# fields, embedded line breaks allowed, no trimming, NULL as an empty field.
+# fields, embedded line breaks allowed, no trimming, NULL as an unquoted empty
+# field and the empty string as a quoted one.  The reader's NULL marker is a
+# lone U+0001, which no stored field holds, so that a quoted empty field reads
+# back as an empty string rather than NULL.
 CSV_READ = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "mode": "FAILFAST"}
+            "nullValue": "\u0001", "emptyValue": "", "mode": "FAILFAST"}
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,

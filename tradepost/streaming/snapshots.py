@@ -21,9 +21,13 @@ from tradepost.sources import scans, sinks
 from tradepost.schemas import LISTINGS_DETAILED, LISTINGS_RAW
 
 
-def _stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def _stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int,
+            name_glob: str | None) -> DataFrame:
+    """Parquet files arriving in the folder ``source`` (optionally only names matching a glob)."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    return reader.parquet(source)
 
 
 def _land(batch: DataFrame, root: str, batch_id: int, by: str) -> None:
@@ -46,7 +50,7 @@ def _landed(spark: SparkSession, root: str, schema: T.StructType, by: str, keys:
     return rows.filter(F.col(by).isin(keys)).drop("batch_id")
 
 
-def incremental_snapshots(spark: SparkSession, source: str, root: str,
+def incremental_snapshots(spark: SparkSession, source: str, root: str, name_glob: str | None = None,
                           files_per_batch: int = 1, available_now: bool = True):
     """Fold arriving detailed runs into ``hourly/`` and ``daily/`` tables under ``root``.
 
@@ -56,7 +60,7 @@ def incremental_snapshots(spark: SparkSession, source: str, root: str,
     lands in its own day and hour.  Rows repeated by a re-delivered file carry
     the same ``seq`` and are counted once.
     """
-    stream = _stream(spark, source, LISTINGS_DETAILED, files_per_batch)
+    stream = _stream(spark, source, LISTINGS_DETAILED, files_per_batch, name_glob)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         days = _touched(batch, X.day_of_run("run_id"))
@@ -89,7 +93,7 @@ def read_hourly(spark: SparkSession, root: str) -> DataFrame:
 GATE_SCHEMA = "run_id string, verdict string, rows bigint, missing_titles bigint, duplicate_urls bigint"
 
 
-def streaming_batch_gate(spark: SparkSession, source: str, root: str, files_per_batch: int = 1,
+def streaming_batch_gate(spark: SparkSession, source: str, root: str, name_glob: str | None = None, files_per_batch: int = 1,
                          available_now: bool = True):
     """Gate raw runs as their rows arrive; passing runs are published to ``raw/``.
 
@@ -97,7 +101,7 @@ def streaming_batch_gate(spark: SparkSession, source: str, root: str, files_per_
     of it arrive, so a run spread over several micro-batches ends with the
     verdict of its complete batch.  A run that stops passing is withdrawn.
     """
-    stream = _stream(spark, source, LISTINGS_RAW, files_per_batch)
+    stream = _stream(spark, source, LISTINGS_RAW, files_per_batch, name_glob)
     published: set[str] = set()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -151,7 +155,7 @@ def read_gates(spark: SparkSession, root: str) -> DataFrame:
         "run_id", "verdict", "rows", "missing_titles", "duplicate_urls")
 
 
-def raw_snapshot_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = 1,
+def raw_snapshot_stream(spark: SparkSession, source: str, root: str, name_glob: str | None = None, files_per_batch: int = 1,
                         available_now: bool = True):
     """Land arriving raw rows as per-run CSV snapshots with the exactly-once file sink.
 
@@ -159,7 +163,7 @@ def raw_snapshot_stream(spark: SparkSession, source: str, root: str, files_per_b
     replayed micro-batch never adds rows; readers of the folder see only
     committed files.
     """
-    stream = _stream(spark, source, LISTINGS_RAW, files_per_batch)
+    stream = _stream(spark, source, LISTINGS_RAW, files_per_batch, name_glob)
     writer = (stream.writeStream.format("csv").options(**sinks.CSV_WRITE)
               .partitionBy("run_id").option("path", f"{root}/raw")
               .option("checkpointLocation", f"{root}/checkpoint"))
@@ -168,6 +172,11 @@ def raw_snapshot_stream(spark: SparkSession, source: str, root: str, files_per_b
 
 
 def read_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType([f for f in LISTINGS_RAW.fields if f.name != "run_id"]
-                          + [T.StructField("run_id", T.StringType())])
-    return scans.csv_scan(spark, f"{root}/raw", schema).select(LISTINGS_RAW.fieldNames())
+    """Committed snapshot files only; ``run_id`` comes from the folder names.
+
+    The file sink's log lists the committed files, and with it the partition
+    column is discovered from the paths rather than taken from the schema.
+    """
+    schema = T.StructType([f for f in LISTINGS_RAW.fields if f.name != "run_id"])
+    rows = scans.csv_scan(spark, f"{root}/raw", schema)
+    return rows.withColumn("run_id", F.col("run_id").cast("string")).select(LISTINGS_RAW.fieldNames())
