@@ -9,6 +9,21 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A Parquet row group is the smallest unit a scan can split, so a small
+    table written as one row group is read by one task and every per-row rule
+    after it runs single-threaded.  Such scans are redistributed round-robin;
+    a large table already has more splits than cores and is left as it is, so
+    no shuffle is added where the input is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one stored table ``<base>/<name>.parquet``."""
-    return spark.read.parquet(table_path(base, name))
+    return spread(spark.read.parquet(table_path(base, name)))

@@ -110,19 +110,42 @@ def parse_price(c: Column | str) -> Column:
     return F.when(c.isNotNull() & (c != PRICE_NOT_LISTED), value)
 
 
-def phone_model(title_lower: Column | str) -> Column:
-    """``iPhone <n>``, ``Samsung <S|A n>`` or ``Other`` from a lower-cased title."""
+def phone_model_parts(title_lower: Column | str) -> dict[str, Column]:
+    """The two pattern captures the phone model rules look at."""
     t = col_of(title_lower)
-    iphone = F.regexp_extract(t, IPHONE_PATTERN, 1)
-    samsung = F.regexp_extract(t, SAMSUNG_PATTERN, 1)
+    return {"_iphone": F.regexp_extract(t, IPHONE_PATTERN, 1),
+            "_samsung": F.regexp_extract(t, SAMSUNG_PATTERN, 1)}
+
+
+def phone_model_from_parts(title_lower: Column | str, iphone: Column | str,
+                           samsung: Column | str) -> Column:
+    """``iPhone <n>``, ``Samsung <S|A n>`` or ``Other`` from a title and its captures."""
+    t, ip, ss = col_of(title_lower), col_of(iphone), col_of(samsung)
     return (F.when(t.isNull(), F.lit(None).cast("string"))
-            .when(t.contains("iphone") & (iphone != ""),
-                  F.concat(F.lit("iPhone "), strip_ws(iphone)))
-            .when((t.contains("samsung") | t.contains("galaxy")) & (samsung != ""),
-                  F.concat(F.lit("Samsung "), F.upper(samsung)))
+            .when(t.contains("iphone") & (ip != ""), F.concat(F.lit("iPhone "), strip_ws(ip)))
+            .when((t.contains("samsung") | t.contains("galaxy")) & (ss != ""),
+                  F.concat(F.lit("Samsung "), F.upper(ss)))
             .otherwise(F.lit("Other")))
 
 
+def phone_model(title_lower: Column | str) -> Column:
+    """Phone model label of a lower-cased title, as one expression."""
+    parts = phone_model_parts(title_lower)
+    return phone_model_from_parts(title_lower, parts["_iphone"], parts["_samsung"])
+
+
+def with_phone_model(df, title_lower: Column | str, name: str = "phone_model"):
+    """Add the phone model column, evaluating each pattern once per row.
+
+    The captures are projected first; an expensive expression used twice is
+    not inlined again by the optimizer, so each regular expression runs once.
+    """
+    parts = phone_model_parts(title_lower)
+    staged = df.withColumns({"_title_lower": col_of(title_lower), **parts})
+    return staged.withColumn(name, phone_model_from_parts("_title_lower", "_iphone", "_samsung")).drop(
+        "_title_lower", "_iphone", "_samsung")
+
+
 def price_category(price_numeric: Column | str) -> Column:
     p = col_of(price_numeric)
     expr = F.when(p.isNull(), F.lit(UNKNOWN_BAND))

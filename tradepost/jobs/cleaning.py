@@ -91,7 +91,7 @@ def titlecase_location(spark, base):
 
 def phone_model(spark, base):
     titles = _raw(spark, base).select("title").distinct()
-    return titles.select("title", X.phone_model(F.lower(X.normalize_title("title"))).alias("phone_model"))
+    return X.with_phone_model(titles, F.lower(X.normalize_title("title")))
 
 
 def price_category(spark, base):

@@ -27,13 +27,13 @@ def with_features(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     title_clean = X.normalize_title("title")
     price_numeric = X.parse_price("price")
     scraped = X.coerce_timestamp("scraped_at")
-    return df.withColumns({
+    staged = df.withColumns({
         "scraped_at": scraped,
         "price_numeric": price_numeric,
         "title_clean": title_clean,
         "location_clean": X.titlecase_location("location"),
-    }).withColumns({
-        "phone_model": X.phone_model(F.lower("title_clean")),
+    })
+    return X.with_phone_model(staged, F.lower("title_clean")).withColumns({
         "price_category": X.price_category("price_numeric"),
         "days_since_scraped": X.days_since("scraped_at", as_of),
     })

@@ -183,9 +183,8 @@ def daily_model_prices(listings: DataFrame) -> DataFrame:
             .withColumn("day", X.day_of_run("run_id"))
             .select("day", "url", "seq", "title", "price"))
     firsts = dedup.keep_first(rows, ["day", "url"])
-    modeled = firsts.select(
-        "day", X.phone_model(F.lower(X.normalize_title("title"))).alias("phone_model"),
-        X.parse_price("price").alias("price_numeric"))
+    modeled = X.with_phone_model(firsts, F.lower(X.normalize_title("title"))).select(
+        "day", "phone_model", X.parse_price("price").alias("price_numeric"))
     return modeled.groupBy("day", "phone_model").agg(
         F.count("*").alias("listings"), F.count("price_numeric").alias("priced"),
         F.median("price_numeric").alias("median_price"))
