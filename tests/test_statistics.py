@@ -72,3 +72,41 @@ def test_retention(spark):
     objects = spark.createDataFrame([(k, "marketplace-data") for k in keys], "key string, bucket string")
     got = {r.key: r.verdict for r in scans.retention_verdicts(objects, dt.datetime(2025, 12, 31, 6)).collect()}
     assert got == {keys[0]: "expire", keys[1]: "keep", keys[2]: "keep"}
+
+
+def test_cleaning_funnel_accounts_for_every_row(spark, root):
+    import os
+    from tradepost.catalog import read_table
+    raw = read_table(spark, os.path.join(root, "odd"), "listings_raw")
+    funnel = {r.reason: r.rows for r in clean.cleaning_funnel(raw).collect()}
+    assert list(funnel) == clean.FUNNEL_REASONS
+    assert sum(funnel.values()) == raw.count()
+    assert funnel["kept"] == clean.clean_listings(raw, dt.datetime(2026, 1, 1)).count()
+
+
+def test_warehouse_upsert(spark):
+    from tradepost.operators import merge
+    from tradepost.schemas import CLEAN_COLUMNS
+    as_of = dt.datetime(2026, 1, 1)
+    cols = ", ".join(f"{c} {t}" for c, t in [
+        ("url", "string"), ("title", "string"), ("title_clean", "string"), ("phone_model", "string"),
+        ("price", "string"), ("price_numeric", "double"), ("price_category", "string"),
+        ("is_price_outlier", "boolean"), ("location", "string"), ("location_clean", "string"),
+        ("keyword", "string"), ("search_location", "string"), ("radius_km", "int"), ("image_url", "string"),
+        ("scraped_at", "timestamp_ntz"), ("days_since_scraped", "int")])
+    ts = dt.datetime(2025, 12, 1)
+    incoming = spark.createDataFrame([
+        ("u1", "new t", "new t", "Other", "฿9", 9.0, "Budget (<5K)", False, "l", "L", "k", "b", 1, None, None, 3),
+        ("u3", "t3", "t3", "Other", "฿1", 1200015000.0, "Luxury (>30K)", True, "l", "L", "k", "b", 1, "i", ts, 1),
+    ], cols)
+    target = spark.createDataFrame([
+        (7, "u1", "old t", "old t", "Other", "฿5", 5.0, "Budget (<5K)", False, "l", "L", "k", "b", 1, "i", ts, 2, ts),
+        (9, "u2", "t2", "t2", "Other", "฿6", 6.0, "Budget (<5K)", False, "l", "L", "k", "b", 1, "i", ts, 2, ts),
+    ], "id bigint, " + cols + ", created_at timestamp_ntz")
+    target = target.withColumn("price_numeric", target.price_numeric.cast("decimal(10,2)"))
+    got = {r.url: r for r in merge.warehouse_upsert(target, incoming, as_of).collect()}
+    assert got["u1"].id == 7 and got["u1"].title == "old t" and float(got["u1"].price_numeric) == 9.0
+    assert got["u1"].scraped_at is None and got["u1"].created_at == ts
+    assert got["u2"].price_numeric is not None and got["u2"].title == "t2"
+    assert got["u3"].id > 9 and got["u3"].price_numeric is None and got["u3"].created_at == as_of
+    assert len({r.id for r in got.values()}) == 3

@@ -98,7 +98,7 @@ def multi_keyword_ingest(spark: SparkSession, listings: DataFrame, search_runs:
     kept = kept.select(listings.columns)
     gates = quality.batch_gate(advanced, kept)
     passing = kept.join(gates.filter(F.col("verdict") == "pass").select("run_id"), ["run_id"], "left_semi")
-    published = passing.withColumn("keyword_slug", X.keyword_slug("keyword"))
+    published = passing.select(*listings.columns, X.keyword_slug("keyword").alias("keyword_slug"))
     profile.keyword_yield(advanced, rows).write.mode("overwrite").parquet(f"{root}/reports/keyword_yield")
     gates.write.mode("overwrite").parquet(f"{root}/reports/gates")
     sinks.csv_snapshot_sink(published.select(listings.columns), f"{root}/raw")
