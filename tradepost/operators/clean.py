@@ -92,31 +92,26 @@ FUNNEL_REASONS = ["missing_key", "duplicate_url", "invalid_url", "long_title", "
 
 def cleaning_funnel(raw: DataFrame, url_pattern: str = filters.ITEM_URL_PATTERN,
                     max_title: int = filters.MAX_TITLE_CHARS) -> DataFrame:
-    """Rows lost at each cleaning step, in step order; the counts sum to the input."""
+    """Rows lost at each cleaning step, in step order; the counts sum to the input.
+
+    Rows are grouped once by URL (rows missing a key share one group); each
+    group then contributes its first-failing reason, so the counts come from
+    two aggregations and no second pass over the rows.
+    """
     rows = filters.normalize_missing(raw)
     has_keys = F.col("title").isNotNull() & F.col("url").isNotNull()
-    per_url = (rows.filter(has_keys)
-               .groupBy("url")
+    per_url = (rows.groupBy(F.when(has_keys, F.col("url")).alias("url"), has_keys.alias("keyed"))
                .agg(F.count("*").alias("n"), F.min(F.struct("seq", "title")).alias("first")))
     title_clean = X.normalize_title(F.col("first.title"))
-    verdict = (F.when(~filters.is_valid_url("url", url_pattern), F.lit("invalid_url"))
-               .when(F.length(title_clean) >= max_title, F.lit("long_title"))
-               .otherwise(F.lit("kept")))
-    keyed = per_url.agg(
-        F.sum(F.col("n") - 1).alias("duplicate_url"),
-        F.count_if(verdict == "invalid_url").alias("invalid_url"),
-        F.count_if(verdict == "long_title").alias("long_title"),
-        F.count_if(verdict == "kept").alias("kept"))
-    missing = rows.agg(F.count_if(~has_keys).alias("missing_key"))
-    counts = {
-        "missing_key": missing.scalar(),
-        "duplicate_url": keyed.select(F.coalesce("duplicate_url", F.lit(0))).scalar(),
-        "invalid_url": keyed.select("invalid_url").scalar(),
-        "long_title": keyed.select("long_title").scalar(),
-        "kept": keyed.select("kept").scalar(),
-    }
-    spark = raw.sparkSession
-    reasons = spark.range(1).select(F.explode(F.array(*[
-        F.struct(F.lit(r).alias("reason"), counts[r].cast("bigint").alias("rows"))
-        for r in FUNNEL_REASONS])).alias("r"))
-    return reasons.select("r.reason", "r.rows")
+    first_reason = (F.when(~filters.is_valid_url("url", url_pattern), F.lit("invalid_url"))
+                    .when(F.length(title_clean) >= max_title, F.lit("long_title"))
+                    .otherwise(F.lit("kept")))
+    keyed = F.col("keyed")
+    totals = per_url.agg(
+        F.sum(F.when(~keyed, F.col("n")).otherwise(0)).alias("missing_key"),
+        F.sum(F.when(keyed, F.col("n") - 1).otherwise(0)).alias("duplicate_url"),
+        *[F.count_if(keyed & (first_reason == r)).alias(r) for r in ("invalid_url", "long_title", "kept")])
+    reasons = F.explode(F.array(*[
+        F.struct(F.lit(r).alias("reason"), F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias("rows"))
+        for r in FUNNEL_REASONS]))
+    return totals.select(reasons.alias("r")).select("r.reason", "r.rows")

@@ -72,19 +72,26 @@ def price_stats(listings: DataFrame, by: str = "keyword") -> DataFrame:
 DISTRIBUTION_DIMENSIONS = ["phone_model", "price_category", "location_clean"]
 
 
-def value_counts(clean: DataFrame, dimensions=DISTRIBUTION_DIMENSIONS) -> DataFrame:
-    """Rows per non-NULL value of each dimension, from one scan."""
+def value_counts(clean: DataFrame, dimensions=DISTRIBUTION_DIMENSIONS, keep_nulls: bool = False) -> DataFrame:
+    """Rows per value of each dimension, from one scan (NULL values dropped unless asked)."""
     pairs = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"),
                                          F.col(d).cast("string").alias("value"))
                                 for d in dimensions]))
-    return (clean.select(pairs.alias("p")).select("p.dimension", "p.value")
-            .filter(F.col("value").isNotNull())
-            .groupBy("dimension", "value").agg(F.count("*").alias("n")))
+    counts = (clean.select(pairs.alias("p")).select("p.dimension", "p.value")
+              .groupBy("dimension", "value").agg(F.count("*").alias("n")))
+    return counts if keep_nulls else counts.filter(F.col("value").isNotNull())
 
 
 def value_distribution(clean: DataFrame, dimensions=DISTRIBUTION_DIMENSIONS) -> DataFrame:
-    total = clean.agg(F.count("*")).scalar()
-    return value_counts(clean, dimensions).withColumn("share", F.col("n") / total)
+    """Count and share of rows per value; the share's total includes NULL values.
+
+    The total is summed over the aggregated counts of each dimension (a small
+    table: one row per distinct value), so the clean rows are scanned once.
+    """
+    counts = value_counts(clean, dimensions, keep_nulls=True)
+    total = F.sum("n").over(Window.partitionBy("dimension"))
+    return (counts.withColumn("share", F.col("n") / total)
+            .filter(F.col("value").isNotNull()).select("dimension", "value", "n", "share"))
 
 
 def completeness(clean: DataFrame) -> DataFrame:
@@ -150,7 +157,10 @@ def top_values(clean: DataFrame, limits: dict[str, int] | None = None) -> DataFr
     limits = limits or {"phone_model": 10, "location_clean": 5}
     counts = value_counts(clean, list(limits))
     w = Window.partitionBy("dimension").orderBy(F.desc("n"), F.asc("value"))
-    ranked = counts.withColumn("rank", F.row_number().over(w))
+    # A plain bound on the rank first lets Spark keep only the top rows of
+    # each dimension on every partition before the window's shuffle.
+    ranked = (counts.withColumn("rank", F.row_number().over(w))
+              .filter(F.col("rank") <= max(limits.values())))
     keep = None
     for dim, k in limits.items():
         cond = (F.col("dimension") == dim) & (F.col("rank") <= k)

@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Stored pages are tens of kilobytes each: small Arrow batches keep the
+    # page-reading Python workers' memory bounded.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 
