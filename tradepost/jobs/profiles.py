@@ -106,6 +106,14 @@ def listing_price_changes(spark, base):
     return profile.listing_price_changes(read_table(spark, base, "listings_detailed"))
 
 
+def price_drops(spark, base):
+    return profile.price_drops(read_table(spark, base, "listings_detailed"))
+
+
+def search_fill_rate(spark, base):
+    return profile.search_fill_rate(read_table(spark, base, "search_runs"), _raw(spark, base))
+
+
 def batch_gate(spark, base):
     return quality.batch_gate(read_table(spark, base, "search_runs"), _raw(spark, base))
 
@@ -228,3 +236,15 @@ loc AS (SELECT run_id, list(location ORDER BY ord) AS locations FROM dv WHERE or
 SELECT runs.run_id, flow, keywords, searches, failed_searches, coalesce(rows, 0) AS rows,
   coalesce(unique_urls, 0) AS unique_urls, coalesce(locations, []) AS locations
 FROM runs LEFT JOIN cnt ON runs.run_id = cnt.run_id LEFT JOIN loc ON runs.run_id = loc.run_id"""
+PRICE_DROPS_SQL = f"""WITH p AS (SELECT url, run_id, seq, {R.parse_price('price')} AS pn FROM {R.DETAILED_NORM}
+  WHERE url IS NOT NULL),
+e AS (SELECT url, arg_min(run_id, (run_id, seq)) AS first_run, arg_max(run_id, (run_id, seq)) AS last_run,
+    arg_min(pn, (run_id, seq)) AS first_price, arg_max(pn, (run_id, seq)) AS last_price
+  FROM p WHERE pn IS NOT NULL GROUP BY url)
+SELECT url, first_run, last_run, first_price, last_price, first_price - last_price AS drop,
+  100.0 * (first_price - last_price) / first_price AS drop_pct FROM e WHERE last_price < first_price"""
+SEARCH_FILL_RATE_SQL = """WITH y AS (SELECT run_id, keyword, count(*) AS items FROM listings_raw GROUP BY 1, 2)
+SELECT flow, s.keyword, count(*) AS searches, count(*) FILTER (WHERE status IS NULL OR status <> 'success')
+    AS failed_searches, CAST(coalesce(sum(items), 0) AS BIGINT) AS items, CAST(sum(max_items) AS BIGINT) AS capacity,
+  coalesce(sum(items), 0) / sum(max_items) AS fill_rate
+FROM search_runs s LEFT JOIN y ON s.run_id = y.run_id AND s.keyword = y.keyword GROUP BY 1, 2"""

@@ -265,3 +265,35 @@ def listing_price_changes(detailed: DataFrame) -> DataFrame:
     has_prev = (F.col("_pos") > 1) | F.col("_carry_seq").isNotNull()
     return (joined.filter(has_prev & ~old.eqNullSafe(F.col("price")))
             .select("url", "run_id", "seq", old.alias("old_price"), F.col("price").alias("new_price")))
+
+
+def price_drops(detailed: DataFrame) -> DataFrame:
+    """Listings whose latest asking price is below their first, with the drop.
+
+    Sightings with a parsed price are ordered by ``(run_id, seq)``; the first
+    and last per URL come from a grouped ``min``/``max`` of a struct, so a
+    popular listing is reduced on every partition before the shuffle.
+    """
+    rows = (filters.normalize_missing(detailed).filter(F.col("url").isNotNull())
+            .withColumn("price_numeric", X.parse_price("price"))
+            .filter(F.col("price_numeric").isNotNull()))
+    ends = rows.groupBy("url").agg(
+        F.min(F.struct("run_id", "seq", "price_numeric")).alias("first"),
+        F.max(F.struct("run_id", "seq", "price_numeric")).alias("last"))
+    first, last = F.col("first.price_numeric"), F.col("last.price_numeric")
+    return (ends.filter(last < first)
+            .select("url", F.col("first.run_id").alias("first_run"), F.col("last.run_id").alias("last_run"),
+                    first.alias("first_price"), last.alias("last_price"), (first - last).alias("drop"),
+                    (F.lit(100.0) * (first - last) / first).alias("drop_pct")))
+
+
+def search_fill_rate(search_runs: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per flow and keyword: searches, failures, items collected and share of the item limit filled."""
+    per_search = listings.groupBy("run_id", "keyword").agg(F.count("*").alias("items"))
+    searches = search_runs.join(per_search, ["run_id", "keyword"], "left")
+    failed = F.col("status").isNull() | (F.col("status") != "success")
+    return searches.groupBy("flow", "keyword").agg(
+        F.count("*").alias("searches"), F.count_if(failed).alias("failed_searches"),
+        F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("items"),
+        F.sum("max_items").cast("bigint").alias("capacity"),
+        F.try_divide(F.coalesce(F.sum("items"), F.lit(0)).cast("double"), F.sum("max_items")).alias("fill_rate"))
