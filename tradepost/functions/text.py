@@ -167,30 +167,79 @@ def coerce_timestamp(c: Column | str) -> Column:
 
 
 def days_since(ts: Column | str, as_of: dt.datetime) -> Column:
-    """Whole days from ``ts`` to ``as_of``, floored (negative in the future)."""
-    micros = F.timestamp_diff("MICROSECOND", col_of(ts), timestamp_literal(as_of))
-    return F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    """Whole days from ``ts`` to ``as_of``, floored (negative in the future).
+
+    Computed on the naive clock, independent of the session time zone: the
+    calendar-day difference, less one when ``ts`` is later in its day than
+    ``as_of`` is in its own.
+    """
+    t = col_of(ts)
+    days = F.datediff(F.lit(as_of.date()), t.cast("date"))
+    later_in_day = naive_format(t, "HH:mm:ss.SSSSSS") > F.lit(as_of.strftime("%H:%M:%S.%f"))
+    return (days - F.when(later_in_day, 1).otherwise(0)).cast("int")
 
 
 def timestamp_literal(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def run_time(run_id: Column | str) -> Column:
+    """A run stamp ``yyyyMMdd_HHmmss`` as a naive timestamp; NULL if it is not one."""
+    r = col_of(run_id)
+    parts = [F.substring(r, 1, 4), F.substring(r, 5, 2), F.substring(r, 7, 2),
+             F.substring(r, 10, 2), F.substring(r, 12, 2), F.substring(r, 14, 2)]
+    ts = F.try_make_timestamp_ntz(*[p.try_cast("int") for p in parts])
+    return F.when(r.rlike("^[0-9]{8}_[0-9]{6}$") & (F.substring(r, 14, 2) < "60"), ts)
+
+
 def keyword_slug(c: Column | str) -> Column:
     """Keyword as a folder name: every space becomes an underscore."""
     return F.replace(col_of(c), F.lit(" "), F.lit("_"))
 
 
+_LAYOUT_TOKENS = ["SSSSSS", "yyyy", "MM", "dd", "HH", "mm", "ss"]
+
+
+def naive_format(ts: Column | str, layout: str) -> Column:
+    """Format a naive timestamp from its fields, whatever the session time zone.
+
+    ``date_format`` reads a naive value through the session zone, which moves
+    times that fall into a daylight-saving gap; field extraction does not.
+    ``layout`` uses ``yyyy MM dd HH mm ss SSSSSS``; other characters are kept.
+    """
+    t = col_of(ts)
+
+    def two(c):
+        return F.lpad(c.cast("string"), 2, "0")
+    text = t.cast("string")
+    fields = {
+        "yyyy": F.lpad(F.year(t).cast("string"), 4, "0"), "MM": two(F.month(t)), "dd": two(F.dayofmonth(t)),
+        "HH": two(F.hour(t)), "mm": two(F.minute(t)), "ss": two(F.second(t)),
+        "SSSSSS": F.when(text.contains("."), F.rpad(F.substring_index(text, ".", -1), 6, "0"))
+                   .otherwise(F.lit("000000")),
+    }
+    pieces, i = [], 0
+    while i < len(layout):
+        token = next((k for k in _LAYOUT_TOKENS if layout.startswith(k, i)), None)
+        if token:
+            pieces.append(fields[token])
+            i += len(token)
+        else:
+            pieces.append(F.lit(layout[i]))
+            i += 1
+    return F.when(t.isNotNull(), F.concat(*pieces))
+
+
 def run_key(ts: Column | str) -> Column:
-    return F.date_format(col_of(ts), "yyyyMMdd_HHmmss")
+    return naive_format(ts, "yyyyMMdd_HHmmss")
 
 
 def hour_key(ts: Column | str) -> Column:
-    return F.date_format(col_of(ts), "yyyyMMdd_HH")
+    return naive_format(ts, "yyyyMMdd_HH")
 
 
 def day_key(ts: Column | str) -> Column:
-    return F.date_format(col_of(ts), "yyyyMMdd")
+    return naive_format(ts, "yyyyMMdd")
 
 
 def day_of_run(run_id: Column | str) -> Column:
@@ -231,4 +280,4 @@ def shift_hour(hour: Column | str, hours: int) -> Column:
         F.substring(h, 1, 4).try_cast("int"), F.substring(h, 5, 2).try_cast("int"),
         F.substring(h, 7, 2).try_cast("int"), F.substring(h, 10, 2).try_cast("int"),
         F.lit(0), F.lit(0))
-    return F.date_format(F.timestamp_add("HOUR", F.lit(hours), start), "yyyyMMdd_HH")
+    return hour_key(F.timestamp_add("HOUR", F.lit(hours), start))

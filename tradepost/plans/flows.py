@@ -80,7 +80,8 @@ def tracked_snapshots(spark: SparkSession, detailed: DataFrame, root: str) -> Da
 
 
 def multi_keyword_ingest(spark: SparkSession, listings: DataFrame, search_runs: DataFrame,
-                         root: str, as_of: dt.datetime, retention_days: int = 30) -> DataFrame:
+                         root: str, as_of: dt.datetime, retention_days: int = 30,
+                         source: str | None = None) -> DataFrame:
     """Multi-keyword runs: yields, cross-keyword dedup, gate, keyword split.
 
     Rows of advanced-flow runs are ordered by keyword rank then ``seq``; the
@@ -103,7 +104,14 @@ def multi_keyword_ingest(spark: SparkSession, listings: DataFrame, search_runs:
     gates.write.mode("overwrite").parquet(f"{root}/reports/gates")
     sinks.csv_snapshot_sink(published.select(listings.columns), f"{root}/raw")
     sinks.keyword_partitioned_sink(published.select(listings.columns), f"{root}/by_keyword")
-    quality.run_summary(advanced, rows).write.mode("overwrite").parquet(f"{root}/reports/run_summary")
+    passed = F.col("verdict") == "pass"
+    summary = (quality.run_summary(advanced, rows).join(gates.select("run_id", "verdict"), ["run_id"], "left")
+               .withColumns({
+                   "source": F.lit(source).cast("string"),
+                   "raw_snapshot": F.when(passed, F.concat(F.lit(f"{root}/raw/run_id="), F.col("run_id"))),
+                   "keyword_folders": F.when(passed, F.lit(f"{root}/by_keyword")),
+               }))
+    summary.write.mode("overwrite").parquet(f"{root}/reports/run_summary")
     raw_files = scans.file_manifest(spark, f"{root}/raw").withColumns(
         {"bucket": F.lit("marketplace-data"), "key": F.concat(F.lit("raw/"), F.col("key"))})
     scans.retention_verdicts(raw_files, as_of, retention_days).write.mode("overwrite").parquet(

@@ -66,9 +66,9 @@ def run_documents(detailed: DataFrame, source: str = "marketplace", version: str
     one row is safe.
     """
     item = F.struct("seq", "url", "title", "price")
-    created = F.try_to_timestamp(F.col("run_id"), F.lit("yyyyMMdd_HHmmss"))
+    created = X.run_time("run_id")
     return detailed.groupBy("run_id").agg(
-        F.struct(F.date_format(created, "yyyy-MM-dd'T'HH:mm:ss").alias("created_at"),
+        F.struct(X.naive_format(created, "yyyy-MM-ddTHH:mm:ss").alias("created_at"),
                  F.lit(source).alias("source"), F.lit(version).alias("version")).alias("metadata"),
         F.array_sort(F.collect_list(item)).alias("items"))
 
