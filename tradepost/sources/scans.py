@@ -30,6 +30,24 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return filters.normalize_missing(reader.csv(path), tokens)
 
 
+def csv_scan_declared(spark: SparkSession, path: str, declared: T.StructType,
+                      tokens: list[str] | None = None) -> DataFrame:
+    """Read headed CSV with inferred types, returned in the declared types.
+
+    Columns declared as text are read as text, so inference never rewrites
+    them (a column of timestamps keeps its exact spelling); other columns keep
+    their inferred type and are then cast to the declared one.
+    """
+    inferred = {f.name: f.dataType for f in
+                spark.read.options(**CSV_READ).option("inferSchema", "true").csv(path).schema.fields}
+    read_as = T.StructType([
+        T.StructField(name, T.StringType() if name not in declared.fieldNames()
+                      or isinstance(declared[name].dataType, T.StringType) else typ)
+        for name, typ in inferred.items()])
+    rows = filters.normalize_missing(spark.read.options(**CSV_READ).schema(read_as).csv(path), tokens)
+    return align(rows, declared)
+
+
 def align(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of ``schema`` in its order and types (values that do not fit become NULL)."""
     return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
