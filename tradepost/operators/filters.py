@@ -72,16 +72,35 @@ def search_limits(search_runs: DataFrame) -> DataFrame:
     return search_runs.groupBy("run_id", "keyword").agg(F.min("max_items").alias("max_items"))
 
 
+def largest_limit(limits: DataFrame) -> int:
+    """The greatest item limit of any search (a small control value)."""
+    value = limits.agg(F.max("max_items")).first()[0]
+    return int(value or 0)
+
+
+def first_per_search(rows: DataFrame, limits: DataFrame, order, rank_fn=F.dense_rank) -> DataFrame:
+    """Rows of each search within its item limit, by ``order``; searches without a limit keep all.
+
+    The rank is bounded first by the largest limit as a literal, so Spark keeps
+    only that many rows of each search on every partition before the window's
+    shuffle, and a search holding a large share of all rows never lands whole
+    in one task.  The search's own limit is applied after.
+    """
+    from pyspark.sql import Window
+    search = ["run_id", "keyword"]
+    capped = rows.join(limits, search, "inner")
+    bound = largest_limit(limits)
+    w = Window.partitionBy(*search).orderBy(*order)
+    ranked = (capped.withColumn("_pos", rank_fn().over(w)).filter(F.col("_pos") <= bound)
+              .filter(F.col("_pos") <= F.col("max_items")).drop("_pos", "max_items"))
+    uncapped = rows.join(limits.select(*search), search, "left_anti")
+    return ranked.unionByName(uncapped)
+
+
 def cap_per_search(listings: DataFrame, search_runs: DataFrame) -> DataFrame:
     """Keep the first ``max_items`` rows of each search by ``seq``.
 
     Exact repeated rows share a position (dense rank over ``seq``).  Searches
-    without a limit keep every row.  The window is partitioned by search, whose
-    size is bounded by what one search returns.
+    without a limit keep every row.
     """
-    from pyspark.sql import Window
-    cols = listings.columns
-    limited = listings.join(search_limits(search_runs), ["run_id", "keyword"], "left")
-    w = Window.partitionBy("run_id", "keyword").orderBy("seq")
-    ranked = limited.withColumn("_pos", F.dense_rank().over(w))
-    return ranked.filter(F.col("max_items").isNull() | (F.col("_pos") <= F.col("max_items"))).select(cols)
+    return first_per_search(listings, search_limits(search_runs), ["seq"]).select(listings.columns)
