@@ -110,3 +110,15 @@ def test_warehouse_upsert(spark):
     assert got["u2"].price_numeric is not None and got["u2"].title == "t2"
     assert got["u3"].id > 9 and got["u3"].price_numeric is None and got["u3"].created_at == as_of
     assert len({r.id for r in got.values()}) == 3
+
+
+def test_union_positions_across_seq_ranges(spark):
+    from tradepost.operators import dedup
+    # Made-up rows: one run over three keywords with copies and seq gaps wider than a range.
+    listings = spark.createDataFrame(
+        [(s, "r", k) for s, k in [(5, "b"), (5, "b"), (1, "a"), (900, "a"), (40, "b"), (7, "c"), (3, "c")]],
+        "seq bigint, run_id string, keyword string")
+    runs = spark.createDataFrame([("r", "a", 0), ("r", "b", 1), ("r", "c", 2)],
+                                 "run_id string, keyword string, keyword_rank int")
+    got = sorted((r.ord, r.seq) for r in dedup.union_batches(listings, runs, slice_size=4).collect())
+    assert got == [(1, 1), (2, 900), (3, 5), (4, 5), (5, 40), (6, 3), (7, 7)]

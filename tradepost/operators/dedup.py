@@ -41,14 +41,32 @@ def dedup_keep_last(df: DataFrame, key: str = "url") -> DataFrame:
     return keep_last(with_day, ["day", key]).select("day", *df.columns)
 
 
-def union_batches(listings: DataFrame, search_runs: DataFrame) -> DataFrame:
+# Width of the ``seq`` ranges that union_batches numbers independently.
+SEQ_SLICE = 1 << 16
+
+
+def union_batches(listings: DataFrame, search_runs: DataFrame, slice_size: int = SEQ_SLICE) -> DataFrame:
     """Rows of known searches with their 1-based position within the run.
 
-    Positions follow the search's keyword rank, then ``seq``.  The window is
-    partitioned by run, whose size is bounded by the run's searches.
+    Positions follow the search's keyword rank, then ``seq``; exact repeated
+    rows take consecutive positions.  No run is numbered in one task: distinct
+    keys are counted first (copies collapse in a partial aggregate), running
+    sums are taken within ``seq`` ranges of ``slice_size`` (a range holds at
+    most that many keys), and each range is offset by the sizes of the ranges
+    before it, summed over a small table with one row per range.
     """
     ranks = search_runs.groupBy("run_id", "keyword").agg(F.min("keyword_rank").alias("keyword_rank"))
     rows = listings.join(ranks, ["run_id", "keyword"], "inner")
-    w = Window.partitionBy("run_id").orderBy("keyword_rank", "seq")
-    return rows.select("seq", "run_id", "keyword", "keyword_rank",
-                       F.row_number().over(w).cast("bigint").alias("ord"))
+    keys = (rows.groupBy("run_id", "keyword", "keyword_rank", "seq").agg(F.count("*").alias("_n"))
+            .withColumn("_slice", F.floor(F.col("seq") / F.lit(slice_size))))
+    part = ["run_id", "keyword_rank", "_slice"]
+    within = Window.partitionBy(*part).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    local = keys.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    sizes = keys.groupBy(*part).agg(F.sum("_n").alias("_size"))
+    earlier = Window.partitionBy("run_id").orderBy("keyword_rank", "_slice").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")
+    start = (F.col("_offset") + F.col("_before") + 1).cast("bigint")
+    placed = local.join(offsets, part, "inner")
+    return placed.select("seq", "run_id", "keyword", "keyword_rank",
+                         F.explode(F.sequence(start, start + F.col("_n") - 1)).alias("ord"))
