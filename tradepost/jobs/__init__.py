@@ -7,5 +7,5 @@ that write take a fresh folder under the session's shared checkpoint folder.
 
 import datetime as dt
 
-# Reference time of the cleaning, retention and product jobs.
+# The as-of time of the cleaning, retention and product jobs.
 AS_OF = dt.datetime(2026, 1, 1)
