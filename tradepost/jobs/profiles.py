@@ -248,3 +248,17 @@ SELECT flow, s.keyword, count(*) AS searches, count(*) FILTER (WHERE status IS N
     AS failed_searches, CAST(coalesce(sum(items), 0) AS BIGINT) AS items, CAST(sum(max_items) AS BIGINT) AS capacity,
   coalesce(sum(items), 0) / sum(max_items) AS fill_rate
 FROM search_runs s LEFT JOIN y ON s.run_id = y.run_id AND s.keyword = y.keyword GROUP BY 1, 2"""
+_CLEAN_NAMES = ", ".join(f"'{c}'" for c in ["url", "title", "title_clean", "phone_model", "price", "price_numeric",
+                                             "price_category", "is_price_outlier", "location", "location_clean",
+                                             "keyword", "search_location", "radius_km", "image_url", "scraped_at",
+                                             "days_since_scraped"])
+VERIFICATION_REPORT_SQL = f"""WITH c AS {_CLEAN},
+m AS (SELECT phone_model, count(*) AS n FROM c WHERE phone_model IS NOT NULL GROUP BY 1)
+SELECT TIMESTAMP '2026-01-01 00:00:00' AS checked_at, count(*) AS total_rows, [{_CLEAN_NAMES}] AS columns,
+  count(price_numeric) AS price__n, avg(price_numeric) AS price__mean, median(price_numeric) AS price__median,
+  stddev_samp(price_numeric) AS price__stddev, min(price_numeric) AS price__min, max(price_numeric) AS price__max,
+  (SELECT map_from_entries(list({{'k': phone_model, 'v': n}})) FROM m) AS models,
+  100.0 * count(title) / NULLIF(count(*), 0) AS completeness__title_pct,
+  100.0 * count(price_numeric) / NULLIF(count(*), 0) AS completeness__price_pct,
+  100.0 * count(location) / NULLIF(count(*), 0) AS completeness__location_pct
+FROM c"""
