@@ -122,3 +122,33 @@ def test_union_positions_across_seq_ranges(spark):
                                  "run_id string, keyword string, keyword_rank int")
     got = sorted((r.ord, r.seq) for r in dedup.union_batches(listings, runs, slice_size=4).collect())
     assert got == [(1, 1), (2, 900), (3, 5), (4, 5), (5, 40), (6, 3), (7, 7)]
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_approximate_answers_stay_within_their_bounds(spark, root, sf):
+    import math
+    import os
+    from collections import defaultdict
+    from tradepost.catalog import read_table
+    from tradepost.functions import text as X
+    raw = read_table(spark, os.path.join(root, sf), "listings_raw")
+    prices = defaultdict(list)
+    for r in raw.select("keyword", X.parse_price("price").alias("p")).collect():
+        if r.p is not None:
+            prices[r.keyword].append(r.p)
+    for r in profile.price_quantiles_approx(raw).collect():
+        values = sorted(prices.get(r.keyword, []))
+        if not values:
+            assert r.p1 is None and r.p99 is None
+            continue
+        n = len(values)
+        for q, got in ((0.01, r.p1), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+    exact = defaultdict(set)
+    for r in raw.select("run_id", "url").collect():
+        if r.url is not None:
+            exact[r.run_id[:8]].add(r.url)
+    for r in profile.distinct_listings_approx(raw).collect():
+        assert abs(r.urls - len(exact.get(r.day, ()))) <= 0.05 * len(exact.get(r.day, ())) + 0.5

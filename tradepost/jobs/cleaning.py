@@ -174,3 +174,12 @@ FLAG_PRICE_OUTLIERS_SQL = f"""WITH p AS (SELECT seq, price, {R.parse_price('pric
 b AS (SELECT quantile_cont(price_numeric, 0.01) lo, quantile_cont(price_numeric, 0.99) hi FROM p)
 SELECT seq, price, price_numeric,
   coalesce(price_numeric < (SELECT lo FROM b) OR price_numeric > (SELECT hi FROM b), false) AS is_price_outlier FROM p"""
+CLEANING_FUNNEL_SQL = f"""WITH n AS (SELECT * FROM {R.RAW_NORM}),
+k AS (SELECT url, count(*) AS c, arg_min(title, seq) AS first_title FROM n
+      WHERE title IS NOT NULL AND url IS NOT NULL GROUP BY url),
+v AS (SELECT c, CASE WHEN NOT coalesce(regexp_matches(url, '{R.ITEM_PATTERN}'), false) THEN 'invalid_url'
+                     WHEN length({R.title_clean('first_title')}) >= 200 THEN 'long_title' ELSE 'kept' END AS reason FROM k),
+t AS (SELECT 'missing_key' AS reason, count(*) AS rows FROM n WHERE title IS NULL OR url IS NULL
+      UNION ALL SELECT 'duplicate_url', coalesce(sum(c - 1), 0) FROM v
+      UNION ALL SELECT r, (SELECT count(*) FROM v WHERE reason = r) FROM (VALUES ('invalid_url'), ('long_title'), ('kept')) AS x(r))
+SELECT reason, CAST(rows AS BIGINT) AS rows FROM t"""
