@@ -72,24 +72,41 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Executors run the page-reading batches, which import ``tradepost``; the
-    package is zipped on the driver and distributed with ``addPyFile``.
+    Executors run the page-reading batches, which import ``tradepost``.  When
+    the package was not submitted with ``--py-files``, it is zipped and placed
+    in the shared checkpoint folder (copied there through the Hadoop file
+    system when that folder is not local), then added with ``addPyFile``.
     """
+    import io
     import os
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    submitted = sc.getConf().get("spark.submit.pyFiles", "") or ""
+    if app in _SHIPPED or "tradepost" in submitted:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="tradepost-pkg-")
-    archive = os.path.join(out_dir, "tradepost.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+    target = f"{fresh_dir(spark, 'package')}/tradepost.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" not in local and not target.startswith(("hdfs:", "s3a:", "gs:", "abfs:")):
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "wb") as fh:
+            fh.write(buf.getvalue())
+    else:
+        staging = tempfile.mkdtemp(prefix="tradepost-pkg-")
+        with open(os.path.join(staging, "tradepost.zip"), "wb") as fh:
+            fh.write(buf.getvalue())
+        jvm = sc._jvm
+        dest = jvm.org.apache.hadoop.fs.Path(target)
+        dest.getFileSystem(sc._jsc.hadoopConfiguration()).copyFromLocalFile(
+            jvm.org.apache.hadoop.fs.Path(os.path.join(staging, "tradepost.zip")), dest)
+    sc.addPyFile(target)
     _SHIPPED.add(app)
