@@ -81,20 +81,23 @@ def largest_limit(limits: DataFrame) -> int:
 def first_per_search(rows: DataFrame, limits: DataFrame, order, rank_fn=F.dense_rank) -> DataFrame:
     """Rows of each search within its item limit, by ``order``; searches without a limit keep all.
 
-    The rank is bounded first by the largest limit as a literal, so Spark keeps
-    only that many rows of each search on every partition before the window's
+    The rank is bounded by the largest limit as a literal, so Spark keeps only
+    that many rows of each search on every partition before the window's
     shuffle, and a search holding a large share of all rows never lands whole
-    in one task.  The search's own limit is applied after.
+    in one task.  Rows of a search without a limit each form their own window
+    partition (keyed by their order columns), so they all rank first and pass,
+    and the input is read once.
     """
     from pyspark.sql import Window
     search = ["run_id", "keyword"]
-    capped = rows.join(limits, search, "inner")
     bound = largest_limit(limits)
-    w = Window.partitionBy(*search).orderBy(*order)
-    ranked = (capped.withColumn("_pos", rank_fn().over(w)).filter(F.col("_pos") <= bound)
-              .filter(F.col("_pos") <= F.col("max_items")).drop("_pos", "max_items"))
-    uncapped = rows.join(limits.select(*search), search, "left_anti")
-    return ranked.unionByName(uncapped)
+    joined = rows.join(limits, search, "left")
+    solo = F.when(F.col("max_items").isNull(), F.struct(*[F.col(c) for c in order]))
+    w = Window.partitionBy(*search, solo.alias("_solo")).orderBy(*order)
+    ranked = joined.withColumn("_pos", rank_fn().over(w))
+    kept = ranked.filter((F.col("_pos") <= max(bound, 1))
+                         & (F.col("max_items").isNull() | (F.col("_pos") <= F.col("max_items"))))
+    return kept.drop("_pos", "max_items")
 
 
 def cap_per_search(listings: DataFrame, search_runs: DataFrame) -> DataFrame:
