@@ -143,3 +143,31 @@ def test_streaming_gate_equals_batch_gate(spark, root):
     runs = raw.select("run_id").distinct()
     expected = sorted(map(tuple, quality.batch_gate(runs, raw).collect()))
     assert got == expected
+
+
+def test_newest_snapshot_is_read_whole(spark):
+    out = fresh_dir(spark, "test_latest")
+    df = tricky_rows(spark)
+    for stamp, rows in (("20251101_090000", df.limit(1)), ("20251102_090000", df)):
+        rows.repartition(3).write.options(**sinks.CSV_WRITE).csv(f"{out}/products_{stamp}.csv")
+    got = scans.latest_snapshot_scan(spark, out, "products_", schema=df.schema)
+    assert got.count() == df.count()
+    assert scans.latest_snapshot_scan(spark, out, "missing_") is None
+
+
+def test_file_manifest_lists_written_files(spark):
+    out = fresh_dir(spark, "test_manifest")
+    sinks.csv_snapshot_sink(tricky_rows(spark), out)
+    keys = {r.key: r.size for r in scans.file_manifest(spark, out).collect()}
+    data = [k for k in keys if k.endswith(".csv")]
+    assert {k.split("/")[0] for k in data} == {"run_id=r1", "run_id=r2"}
+    assert all(keys[k] > 0 for k in data)
+
+
+def test_run_folder_retention(spark):
+    import datetime as dt
+    files = spark.createDataFrame([("run_id=20251101_090000/part-0.csv",), ("run_id=20251220_090000/part-0.csv",),
+                                   ("_SUCCESS",)], "key string")
+    got = {r.key: r.verdict for r in scans.expiry(scans.run_folder_dates(files), dt.datetime(2026, 1, 1)).collect()}
+    assert got == {"run_id=20251101_090000/part-0.csv": "expire", "run_id=20251220_090000/part-0.csv": "keep",
+                   "_SUCCESS": "keep"}

@@ -112,10 +112,8 @@ def multi_keyword_ingest(spark: SparkSession, listings: DataFrame, search_runs:
                    "keyword_folders": F.when(passed, F.lit(f"{root}/by_keyword")),
                }))
     summary.write.mode("overwrite").parquet(f"{root}/reports/run_summary")
-    raw_files = scans.file_manifest(spark, f"{root}/raw").withColumns(
-        {"bucket": F.lit("marketplace-data"), "key": F.concat(F.lit("raw/"), F.col("key"))})
-    scans.retention_verdicts(raw_files, as_of, retention_days).write.mode("overwrite").parquet(
-        f"{root}/reports/retention")
+    raw_files = scans.run_folder_dates(scans.file_manifest(spark, f"{root}/raw"))
+    scans.expiry(raw_files, as_of, retention_days).write.mode("overwrite").parquet(f"{root}/reports/retention")
     return published
 
 

@@ -113,13 +113,20 @@ def object_manifest(objects: DataFrame, bucket: str, prefix: str) -> DataFrame:
             .select("key", "size", F.col("last_modified").cast("timestamp_ntz").alias("last_modified")))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file-system scheme, as file listings report it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def file_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Files under ``path`` as a table of key, size and modification time.
 
     Only file metadata is selected, so the binary-file source never reads the
     file contents.  An empty folder gives no rows.
     """
-    root = path.rstrip("/") + "/"
+    root = qualified(spark, path).rstrip("/") + "/"
     try:
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
                  .select("path", "length", "modificationTime"))
@@ -142,12 +149,14 @@ def latest_by_key(rows: DataFrame, key: str, prefix: str) -> DataFrame:
 
 def latest_snapshot_scan(spark: SparkSession, folder: str, prefix: str, fmt: str = "csv",
                          schema: T.StructType | None = None) -> DataFrame | None:
-    """Read only the newest file under ``folder`` whose name starts with ``prefix``.
+    """Read only the newest entry under ``folder`` whose name starts with ``prefix``.
 
-    Only the chosen path reaches the driver; no matching file gives ``None``.
+    An entry is a file or a folder of part files directly under ``folder``;
+    the greatest name wins.  Only the chosen name reaches the driver; no
+    matching entry gives ``None``.
     """
-    names = file_manifest(spark, folder).filter(F.col("key").startswith(prefix))
-    newest = names.agg(F.max("key")).first()[0]
+    entries = file_manifest(spark, folder).select(F.substring_index("key", "/", 1).alias("entry"))
+    newest = entries.filter(F.col("entry").startswith(prefix)).agg(F.max("entry")).first()[0]
     if newest is None:
         return None
     reader = spark.read.options(**CSV_READ) if fmt == "csv" else spark.read
@@ -162,18 +171,28 @@ def snapshot_dates(objects: DataFrame, bucket: str = "marketplace-data", prefix:
             .select("key", X.snapshot_file_date("key").alias("file_date")))
 
 
+def expiry(dated: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Keep or expire dated objects: expired when the date's midnight is before ``as_of - days``."""
+    cutoff = F.timestamp_add("DAY", F.lit(-days), X.timestamp_literal(as_of))
+    midnight = F.col("file_date").cast("timestamp_ntz")
+    expired = F.col("file_date").isNotNull() & (midnight < cutoff)
+    return dated.select("key", "file_date",
+                        F.when(expired, F.lit("expire")).otherwise(F.lit("keep")).alias("verdict"))
+
+
 def retention_verdicts(objects: DataFrame, as_of, days: int = 30,
                        bucket: str = "marketplace-data", prefix: str = "raw/") -> DataFrame:
     """Keep or expire each raw snapshot by the date in its name.
 
-    A file expires when its date's midnight is strictly before ``as_of`` minus
-    ``days``.  Only objects under ``prefix`` are considered.
+    Only objects under ``prefix`` are considered; names without a date are kept.
     """
-    cutoff = F.timestamp_add("DAY", F.lit(-days), X.timestamp_literal(as_of))
-    midnight = F.col("file_date").cast("timestamp_ntz")
-    expired = F.col("file_date").isNotNull() & (midnight < cutoff)
-    return snapshot_dates(objects, bucket, prefix).select(
-        "key", "file_date", F.when(expired, F.lit("expire")).otherwise(F.lit("keep")).alias("verdict"))
+    return expiry(snapshot_dates(objects, bucket, prefix), as_of, days)
+
+
+def run_folder_dates(files: DataFrame) -> DataFrame:
+    """Date of each file in a ``run_id=yyyyMMdd_HHmmss`` folder; other files get NULL."""
+    day = F.regexp_extract("key", "(?:^|/)run_id=([0-9]{8})_[0-9]{6}/", 1)
+    return files.select("key", F.when(day != "", F.try_to_date(day, "yyyyMMdd")).alias("file_date"))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, partition_columns: list[str],
