@@ -171,3 +171,22 @@ def test_run_folder_retention(spark):
     got = {r.key: r.verdict for r in scans.expiry(scans.run_folder_dates(files), dt.datetime(2026, 1, 1)).collect()}
     assert got == {"run_id=20251101_090000/part-0.csv": "expire", "run_id=20251220_090000/part-0.csv": "keep",
                    "_SUCCESS": "keep"}
+
+
+def test_hourly_folder_is_replaced_whole(spark):
+    out = fresh_dir(spark, "test_hourly")
+    rows = tricky_rows(spark).withColumn("hour", F.lit("20251122_09"))
+    sinks.hourly_replace_sink(rows, out)
+    sinks.hourly_replace_sink(rows.limit(1).withColumn("hour", F.lit("20251122_10")), out)
+    sinks.hourly_replace_sink(rows.filter("seq = 2"), out)
+    back = scans.read_partitioned(spark, out, rows.schema, ["hour"])
+    assert sorted((r.hour, r.seq) for r in back.collect()) == [("20251122_09", 2), ("20251122_10", 1)]
+
+
+def test_keyword_rewrite_touches_only_its_run(spark):
+    out = fresh_dir(spark, "test_keyword_rewrite")
+    df = tricky_rows(spark)
+    sinks.keyword_partitioned_sink(df, out)
+    sinks.keyword_partitioned_sink(df.filter("run_id = 'r1'").limit(1), out)
+    back = scans.read_partitioned(spark, out, LISTINGS_RAW, ["keyword_slug", "run_id"], fmt="csv")
+    assert sorted((r.run_id, r.seq) for r in back.collect()) == [("r1", 1), ("r2", 3)]
