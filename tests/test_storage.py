@@ -190,3 +190,20 @@ def test_keyword_rewrite_touches_only_its_run(spark):
     sinks.keyword_partitioned_sink(df.filter("run_id = 'r1'").limit(1), out)
     back = scans.read_partitioned(spark, out, LISTINGS_RAW, ["keyword_slug", "run_id"], fmt="csv")
     assert sorted((r.run_id, r.seq) for r in back.collect()) == [("r1", 1), ("r2", 3)]
+
+
+def test_processed_sink_publishes_only_after_the_check(spark):
+    out = fresh_dir(spark, "test_processed")
+    df = spark.createDataFrame([("u", 1.0)], "url string, price_numeric double")
+
+    def refuse(staged):
+        assert staged.count() == 1
+        raise ValueError("contract failed")
+    try:
+        sinks.processed_sink(df, out, "20260101_000000", check=refuse)
+    except ValueError:
+        pass
+    assert not os.path.exists(os.path.join(out, "processed"))
+    parquet_path, csv_path = sinks.processed_sink(df, out, "20260101_000000")
+    assert spark.read.parquet(parquet_path).count() == 1
+    assert scans.csv_scan(spark, csv_path).count() == 1

@@ -30,9 +30,9 @@ def full_etl(spark: SparkSession, pages: DataFrame, search_runs: DataFrame,
              warehouse: DataFrame, root: str, as_of: dt.datetime) -> DataFrame:
     """Stored search pages to a verified clean listing table.
 
-    Raw records are stored as one CSV snapshot per run, cleaned, checked
-    against the clean-table contract, and only then published as Parquet with
-    a CSV twin.  The warehouse table is upserted into a new version under
+    Raw records are stored as one CSV snapshot per run, cleaned into a staging
+    folder, checked against the clean-table contract there, and only then
+    published as Parquet with a CSV twin.  The warehouse table is upserted into a new version under
     ``warehouse/`` (the input table is never overwritten while being read),
     with the incoming rows staged in ``warehouse_staging/``.  Quality and
     verification reports are written from the published table.
@@ -44,8 +44,7 @@ def full_etl(spark: SparkSession, pages: DataFrame, search_runs: DataFrame,
     sinks.csv_snapshot_sink(raw.select(LISTINGS_RAW.fieldNames()), f"{root}/raw")
     stored_raw = scans.csv_scan(spark, f"{root}/raw", _partition_last(LISTINGS_RAW, "run_id"))
     cleaned = clean.clean_listings(stored_raw, as_of)
-    quality.assert_contract(cleaned)
-    parquet_path, _ = sinks.processed_sink(cleaned, root, _stamp(as_of))
+    parquet_path, _ = sinks.processed_sink(cleaned, root, _stamp(as_of), check=quality.assert_contract)
     published = spark.read.parquet(parquet_path)
     published.write.mode("overwrite").parquet(f"{root}/warehouse_staging")
     staged = spark.read.parquet(f"{root}/warehouse_staging")

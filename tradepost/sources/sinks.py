@@ -40,20 +40,39 @@ def csv_snapshot_sink(listings: DataFrame, path: str, by: str = "run_id") -> Non
     write_partitioned(listings, path, [by], fmt="csv", options=CSV_WRITE)
 
 
-def processed_sink(clean: DataFrame, root: str, stamp: str) -> tuple[str, str]:
+def processed_sink(clean: DataFrame, root: str, stamp: str, check=None) -> tuple[str, str]:
     """Write clean rows as Snappy Parquet, then a CSV twin made from that Parquet.
 
-    Both land under the same run stamp; the CSV is produced from the files just
-    written so the two copies hold the same rows.
+    The rows are computed once: they are written to a staging folder under
+    ``root``, ``check`` (if given) is run on the staged copy and may raise, and
+    only then is the staged folder renamed to its published place.  The CSV twin
+    is produced from the published files, so both copies hold the same rows
+    under the same run stamp.
     """
-    parquet_path = f"{root.rstrip('/')}/processed/{stamp}/listings.parquet"
-    csv_path = f"{root.rstrip('/')}/processed/{stamp}/listings.csv"
-    clean.write.mode("overwrite").option("compression", "snappy").parquet(parquet_path)
-    written = clean.sparkSession.read.parquet(parquet_path)
-    written.write.mode("overwrite").options(**CSV_WRITE).csv(csv_path)
+    spark = clean.sparkSession
+    base = root.rstrip("/")
+    staged = f"{base}/_staging/processed/{stamp}/listings.parquet"
+    parquet_path = f"{base}/processed/{stamp}/listings.parquet"
+    csv_path = f"{base}/processed/{stamp}/listings.csv"
+    clean.write.mode("overwrite").option("compression", "snappy").parquet(staged)
+    if check is not None:
+        check(spark.read.parquet(staged))
+    _rename(spark, staged, parquet_path)
+    spark.read.parquet(parquet_path).write.mode("overwrite").options(**CSV_WRITE).csv(csv_path)
     return parquet_path, csv_path
 
 
+def _rename(spark, source: str, target: str) -> None:
+    """Move a folder this job just wrote to its published path."""
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(source)
+    dst = jvm.org.apache.hadoop.fs.Path(target)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(dst.getParent())
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise IOError(f"could not publish {source} as {target}")
+
+
 def json_records_sink(df: DataFrame, path: str) -> None:
     """JSON records, one object per line (splittable), non-ASCII kept as is."""
     df.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
