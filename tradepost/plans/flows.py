@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tradepost.functions import text as X
 from tradepost.operators import clean, dedup, extract, filters, merge, profile, quality
 from tradepost.schemas import CLEAN_COLUMNS, LISTINGS_RAW, PRODUCT_COLUMNS
+from tradepost.session import shared_root
 from tradepost.sources import scans, sinks
 
 
@@ -69,10 +70,14 @@ def tracked_snapshots(spark: SparkSession, detailed: DataFrame, root: str) -> Da
     ``reports/detail_coverage``; returns the daily tables read back.  Every
     write replaces whole partitions, so re-running gives the same tables.
     """
+    shared_root(spark)
     norm = filters.normalize_missing(detailed)
     sinks.hourly_replace_sink(merge.hourly_snapshots(norm), f"{root}/hourly")
-    sinks.daily_table_sink(merge.daily_merge(norm), f"{root}/daily")
-    merge.merge_stats(norm).write.mode("overwrite").parquet(f"{root}/reports/merge_stats")
+    # The fold feeds both the daily tables and the merge statistics; it is
+    # computed once and kept in the shared checkpoint folder.
+    folded = merge.fold_days(norm).checkpoint(eager=True)
+    sinks.daily_table_sink(merge.daily_merge(norm, folded=folded), f"{root}/daily")
+    merge.merge_stats(norm, folded=folded).write.mode("overwrite").parquet(f"{root}/reports/merge_stats")
     profile.detail_coverage(norm).write.mode("overwrite").parquet(f"{root}/reports/detail_coverage")
     return scans.read_partitioned(spark, f"{root}/daily", detailed.schema, ["day"]).select(
         "day", *detailed.columns)
@@ -89,14 +94,17 @@ def multi_keyword_ingest(spark: SparkSession, listings: DataFrame, search_runs:
     per keyword slug and run.  Yields, the run report and the retention sweep
     of the raw zone are written under ``reports/``.
     """
+    shared_root(spark)
     advanced = search_runs.filter(F.col("flow") == "advanced")
     rows = listings.join(advanced.select("run_id").distinct(), ["run_id"], "left_semi")
     ranks = advanced.groupBy("run_id", "keyword").agg(F.min("keyword_rank").alias("keyword_rank"))
     ordered = rows.join(ranks, ["run_id", "keyword"], "inner").withColumn(
         "_k", F.struct("keyword_rank", "seq"))
     kept = dedup.keep_first(ordered.select(*listings.columns, "_k"), ["run_id", "url"], order="_k")
-    kept = kept.select(listings.columns)
-    gates = quality.batch_gate(advanced, kept)
+    # The deduplicated rows feed the gate and three outputs: computed once and
+    # kept in the shared checkpoint folder.
+    kept = kept.select(listings.columns).checkpoint(eager=True)
+    gates = quality.batch_gate(advanced, kept).checkpoint(eager=True)
     passing = kept.join(gates.filter(F.col("verdict") == "pass").select("run_id"), ["run_id"], "left_semi")
     published = passing.select(*listings.columns, X.keyword_slug("keyword").alias("keyword_slug"))
     profile.keyword_yield(advanced, rows).write.mode("overwrite").parquet(f"{root}/reports/keyword_yield")
