@@ -115,8 +115,9 @@ def streaming_batch_gate(spark: SparkSession, source: str, root: str, name_glob:
             F.count("*").alias("rows"),
             F.count_if(F.col("title").isNull()).alias("missing_titles"),
             (F.count("*") - profile.distinct_with_null("url")).alias("duplicate_urls"))
-        gates = quality.gate_rows(stats)
-        sinks.write_partitioned(gates, f"{root}/gates", ["run_id"])
+        sinks.write_partitioned(quality.gate_rows(stats), f"{root}/gates", ["run_id"])
+        # Later steps read the verdicts just written instead of recomputing them.
+        gates = read_gates(spark, root).filter(F.col("run_id").isin(runs))
         verdicts = {r.run_id: r.verdict for r in gates.select("run_id", "verdict").collect()}
         passing = rows.join(gates.filter(F.col("verdict") == "pass").select("run_id"), ["run_id"], "left_semi")
         sinks.csv_snapshot_sink(passing.select(LISTINGS_RAW.fieldNames()), f"{root}/raw")
