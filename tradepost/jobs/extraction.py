@@ -21,28 +21,25 @@ def canonical_url(spark: SparkSession, base: str) -> DataFrame:
     return links.withColumn("url", X.canonical_url("href", extract.SITE_ORIGIN))
 
 
-def _cards(spark: SparkSession, base: str) -> DataFrame:
-    return extract.read_cards(read_table(spark, base, "search_pages"))
-
-
 def card_title_image(spark: SparkSession, base: str) -> DataFrame:
     """Title and image of each card, from the link's first span and image."""
-    return _cards(spark, base).select("page_id", "pos", "title", "image_url")
+    cards = extract.read_cards(read_table(spark, base, "search_pages"))
+    return cards.select("page_id", "pos", "title", "image_url")
+
+
+def _complete_cards(spark: SparkSession, base: str) -> DataFrame:
+    items = extract.read_page_items(read_table(spark, base, "search_pages"))
+    return extract.card_fields(items, extract.COMPLETE)
 
 
 def card_price_text(spark: SparkSession, base: str) -> DataFrame:
     """Price text of each card under the complete profile's currency marker."""
-    cards = _cards(spark, base)
-    return cards.select("page_id", "pos", extract.card_price(F.col("spans"), extract.COMPLETE.markers)
-                        .alias("price"))
+    return _complete_cards(spark, base).select("page_id", "pos", "price")
 
 
 def card_location(spark: SparkSession, base: str) -> DataFrame:
     """Location text of each card under the complete profile's place words."""
-    cards = _cards(spark, base)
-    p = extract.COMPLETE
-    return cards.select("page_id", "pos", extract.card_location(F.col("spans"), p.place_words,
-                                                                p.place_on_text).alias("location"))
+    return _complete_cards(spark, base).select("page_id", "pos", "location")
 
 
 def listing_records(spark: SparkSession, base: str) -> DataFrame:
