@@ -9,17 +9,23 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+# A scan of at most this many splits (at most about one gigabyte with the
+# default 128 MB split size) is cheap to redistribute.
+SMALL_SCAN_SPLITS = 8
+
+
+def spread(df: DataFrame, max_splits: int = SMALL_SCAN_SPLITS) -> DataFrame:
+    """Spread a small scan that yields fewer splits than the cluster has cores.
 
     A Parquet row group is the smallest unit a scan can split, so a small
     table written as one row group is read by one task and every per-row rule
-    after it runs single-threaded.  Such scans are redistributed round-robin;
-    a large table already has more splits than cores and is left as it is, so
-    no shuffle is added where the input is big.
+    after it runs single-threaded.  Such scans (at most ``max_splits`` splits)
+    are redistributed round-robin.  A larger scan is left as it is, whatever
+    the core count, so no big table is shuffled for parallelism.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < cores and splits <= max_splits:
         return df.repartition(cores)
     return df
 
