@@ -207,3 +207,19 @@ def test_processed_sink_publishes_only_after_the_check(spark):
     parquet_path, csv_path = sinks.processed_sink(df, out, "20260101_000000")
     assert spark.read.parquet(parquet_path).count() == 1
     assert scans.csv_scan(spark, csv_path).count() == 1
+
+
+def test_gate_withdraws_a_run_that_fails_after_a_restart(spark):
+    # Made-up run: three good rows pass, then four rows without titles arrive.
+    source = tempfile.mkdtemp(prefix="gate-restart-")
+    out = fresh_dir(spark, "test_gate_restart")
+    good = [(i, "20251122_090000", f"title {i}", "฿1", "x", f"u{i}", None, None, "k", "b", 1) for i in range(3)]
+    bad = [(10 + i, "20251122_090000", None, "฿1", "x", f"v{i}", None, None, "k", "b", 1) for i in range(4)]
+    spark.createDataFrame(good, RAW_SCHEMA).write.mode("append").parquet(source)
+    snapshots.streaming_batch_gate(spark, source, out).awaitTermination()
+    assert snapshots.read_raw_snapshots(spark, out).count() == 3
+    spark.createDataFrame(bad, RAW_SCHEMA).write.mode("append").parquet(source)
+    snapshots.streaming_batch_gate(spark, source, out).awaitTermination()
+    assert [r.verdict for r in snapshots.read_gates(spark, out).collect()] == ["fail"]
+    back = scans.read_partitioned(spark, f"{out}/raw", LISTINGS_RAW, ["run_id"], fmt="csv")
+    assert back.count() == 0

@@ -99,10 +99,10 @@ def streaming_batch_gate(spark: SparkSession, source: str, root: str, name_glob:
 
     A run's verdict is recomputed from all of its landed rows whenever new rows
     of it arrive, so a run spread over several micro-batches ends with the
-    verdict of its complete batch.  A run that stops passing is withdrawn.
+    verdict of its complete batch.  A published run that stops passing has its
+    snapshot emptied, also after a restart.
     """
     stream = _stream(spark, source, LISTINGS_RAW, files_per_batch, name_glob)
-    published: set[str] = set()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         runs = _touched(batch, F.col("run_id"))
@@ -121,10 +121,7 @@ def streaming_batch_gate(spark: SparkSession, source: str, root: str, name_glob:
         verdicts = {r.run_id: r.verdict for r in gates.select("run_id", "verdict").collect()}
         passing = rows.join(gates.filter(F.col("verdict") == "pass").select("run_id"), ["run_id"], "left_semi")
         sinks.csv_snapshot_sink(passing.select(LISTINGS_RAW.fieldNames()), f"{root}/raw")
-        now_failing = [r for r, v in verdicts.items() if v != "pass" and r in published]
-        _withdraw(spark, f"{root}/raw", now_failing)
-        published.update(r for r, v in verdicts.items() if v == "pass")
-        published.difference_update(now_failing)
+        _withdraw(spark, f"{root}/raw", [r for r, v in verdicts.items() if v != "pass"])
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -132,21 +129,22 @@ def streaming_batch_gate(spark: SparkSession, source: str, root: str, name_glob:
 
 
 def _withdraw(spark: SparkSession, raw_root: str, runs: list[str]) -> None:
-    """Remove snapshots this query published earlier in the same execution.
+    """Empty the raw snapshot of each run that no longer passes.
 
-    A run whose later rows make it fail must not stay published; dynamic
-    partition overwrite cannot empty a partition, so the folder this query
-    wrote for the run is removed through the Hadoop file system.
+    Dynamic partition overwrite cannot empty a partition, so the run's folder
+    in this job's raw zone is overwritten with an empty snapshot by the
+    ordinary writer; runs never published are left alone.
     """
     if not runs:
         return
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    schema = T.StructType([f for f in LISTINGS_RAW.fields if f.name != "run_id"])
     for run_id in runs:
-        target = jvm.org.apache.hadoop.fs.Path(f"{raw_root}/run_id={run_id}")
-        fs = target.getFileSystem(conf)
-        if fs.exists(target):
-            fs.delete(target, True)
+        folder = f"{raw_root}/run_id={run_id}"
+        target = jvm.org.apache.hadoop.fs.Path(folder)
+        if target.getFileSystem(conf).exists(target):
+            spark.createDataFrame([], schema).write.mode("overwrite").options(**sinks.CSV_WRITE).csv(folder)
 
 
 def read_gates(spark: SparkSession, root: str) -> DataFrame:
