@@ -17,84 +17,103 @@ def _raw(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalize_missing(spark, base):
+    """Raw listings with whole-value missing tokens in string columns turned into NULL."""
     return filters.normalize_missing(_raw(spark, base))
 
 
 def cap_per_search(spark, base):
+    """Raw listings within their search's item limit, by arrival order; unlimited searches keep all."""
     return filters.cap_per_search(_raw(spark, base), read_table(spark, base, "search_runs"))
 
 
 def min_title_filter(spark, base):
+    """Raw listings whose title is present and longer than three characters."""
     return filters.min_title_filter(_raw(spark, base))
 
 
 def drop_missing_keys(spark, base):
+    """Normalised raw listings that have both a title and a URL."""
     return filters.drop_missing_keys(filters.normalize_missing(_raw(spark, base)))
 
 
 def fill_defaults(spark, base):
+    """Normalised raw listings with missing location 'Unknown' and missing price 'Price Not Listed'."""
     return filters.fill_defaults(filters.normalize_missing(_raw(spark, base)))
 
 
 def drop_incomplete_rows(spark, base):
+    """Product rows with a value in every column."""
     return filters.drop_incomplete_rows(read_table(spark, base, "product_files"))
 
 
 def derive_prices(spark, base):
+    """Product rows with taxed and discounted prices and the processing time."""
     return filters.derive_prices(read_table(spark, base, "product_files"), AS_OF)
 
 
 def valid_url_filter(spark, base):
+    """Raw listings whose URL matches the marketplace item-link pattern."""
     return filters.valid_url_filter(_raw(spark, base))
 
 
 def max_title_filter(spark, base):
+    """Raw listings whose cleaned title is shorter than 200 characters."""
     return filters.max_title_filter(_raw(spark, base))
 
 
 def flag_price_outliers(spark, base):
+    """Every raw listing's parsed price and whether it lies outside the 1st-99th percentile."""
     return clean.flag_price_outliers(_raw(spark, base)).select(
         "seq", "price", "price_numeric", "is_price_outlier")
 
 
 def dedup_keep_first(spark, base):
+    """The earliest raw listing row per URL."""
     return dedup.dedup_keep_first(_raw(spark, base))
 
 
 def dedup_keep_last(spark, base):
+    """The latest detailed sighting per URL per day."""
     return dedup.dedup_keep_last(read_table(spark, base, "listings_detailed"))
 
 
 def clean_listings(spark, base):
+    """The clean listing table: one typed, enriched row per valid listing URL."""
     return clean.clean_listings(_raw(spark, base), AS_OF)
 
 
 def cleaning_funnel(spark, base):
+    """Raw rows lost at each cleaning step, and rows kept."""
     return clean.cleaning_funnel(_raw(spark, base))
 
 
 def parse_price(spark, base):
+    """Parsed baht price of every distinct raw price text."""
     prices = _raw(spark, base).select("price").distinct()
     return prices.select("price", X.parse_price("price").alias("price_numeric"))
 
 
 def normalize_title(spark, base):
+    """Trimmed, space-collapsed and lower-cased form of every distinct raw title."""
     titles = _raw(spark, base).select("title").distinct()
     clean_title = X.normalize_title("title")
     return titles.select("title", clean_title.alias("title_clean"), F.lower(clean_title).alias("title_lower"))
 
 
 def titlecase_location(spark, base):
+    """Trimmed, title-cased form of every distinct raw location."""
     locs = _raw(spark, base).select("location").distinct()
     return locs.select("location", X.titlecase_location("location").alias("location_clean"))
 
 
 def phone_model(spark, base):
+    """Phone model label of every distinct raw title."""
     titles = _raw(spark, base).select("title").distinct()
     return X.with_phone_model(titles, F.lower(X.normalize_title("title")))
 
 
 def price_category(spark, base):
+    """Parsed price and price band of every distinct raw price text."""
     prices = _raw(spark, base).select("price").distinct()
     numeric = X.parse_price("price")
     return prices.select("price", numeric.alias("price_numeric"),
@@ -102,17 +121,20 @@ def price_category(spark, base):
 
 
 def coerce_timestamp(spark, base):
+    """Typed scrape time of every distinct raw scrape-time text."""
     times = _raw(spark, base).select("scraped_at").distinct()
     return times.select("scraped_at", X.coerce_timestamp("scraped_at").alias("scraped_ts"))
 
 
 def days_since(spark, base):
+    """Whole days from each distinct scrape time to the as-of time."""
     times = _raw(spark, base).select("scraped_at").distinct()
     return times.select("scraped_at", X.days_since(X.coerce_timestamp("scraped_at"), AS_OF)
                         .alias("days_since_scraped"))
 
 
 def period_keys(spark, base):
+    """Run, hour and day keys and keyword slug of each search."""
     runs = read_table(spark, base, "search_runs")
     return runs.select("search_id", X.run_key("started_at").alias("run_key"),
                        X.hour_key("started_at").alias("hour_key"), X.day_key("started_at").alias("day_key"),
@@ -120,6 +142,7 @@ def period_keys(spark, base):
 
 
 def snapshot_date(spark, base):
+    """Date encoded in each raw snapshot's object name."""
     from tradepost.sources import scans
     return scans.snapshot_dates(read_table(spark, base, "store_objects"))
 

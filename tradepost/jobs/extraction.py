@@ -48,10 +48,12 @@ def listing_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def detail_condition(spark: SparkSession, base: str) -> DataFrame:
+    """Item condition of each stored detail page: label, then keyword span, then Open Graph word."""
     return extract.detail_condition(read_table(spark, base, "detail_pages"))
 
 
 def detail_description(spark: SparkSession, base: str) -> DataFrame:
+    """Description of each stored detail page: meta tag, Open Graph, then first long text block; at most 500 characters."""
     return extract.detail_description(read_table(spark, base, "detail_pages"))
 
 

@@ -19,119 +19,148 @@ def _clean(spark: SparkSession, base: str) -> DataFrame:
 
 
 def null_profile(spark, base):
+    """Missing values per column for every raw run."""
     return profile.null_profile(_raw(spark, base))
 
 
 def duplicate_count(spark, base):
+    """Rows beyond the first per URL for every raw run."""
     return profile.duplicate_count(_raw(spark, base))
 
 
 def price_quantiles(spark, base):
+    """Exact 1st and 99th percentile of parsed prices per keyword."""
     return profile.price_quantiles(_raw(spark, base))
 
 
 def price_quantiles_approx(spark, base):
+    """Sketch-based 1st and 99th percentile of parsed prices per keyword."""
     return profile.price_quantiles_approx(_raw(spark, base))
 
 
 def price_stats(spark, base):
+    """Count, mean, median, standard deviation, minimum and maximum of parsed prices per keyword."""
     return profile.price_stats(_raw(spark, base))
 
 
 def value_distribution(spark, base):
+    """Count and share of clean listings per phone model, price band and location."""
     return profile.value_distribution(_clean(spark, base))
 
 
 def completeness(spark, base):
+    """Percent of clean listings with a title, a price and a location."""
     return profile.completeness(_clean(spark, base))
 
 
 def outlier_rate(spark, base):
+    """Count and percent of clean listings flagged as price outliers."""
     return profile.outlier_rate(_clean(spark, base))
 
 
 def distinct_models(spark, base):
+    """Number of distinct phone models among clean listings."""
     return profile.distinct_models(_clean(spark, base))
 
 
 def distinct_values(spark, base):
+    """Distinct locations of each raw run in first-seen order."""
     return profile.distinct_values(_raw(spark, base)).select("run_id", "location", "first_seq", "ord")
 
 
 def keyword_yield(spark, base):
+    """Rows each search collected, and each run's distinct URLs."""
     return profile.keyword_yield(read_table(spark, base, "search_runs"), _raw(spark, base))
 
 
 def detail_coverage(spark, base):
+    """Rows with a condition and with a description per detailed run."""
     return profile.detail_coverage(read_table(spark, base, "listings_detailed"))
 
 
 def raw_price_range(spark, base):
+    """Text and numeric price range of each raw run."""
     return profile.raw_price_range(_raw(spark, base))
 
 
 def top_values(spark, base):
+    """Most frequent phone models and locations among clean listings."""
     return profile.top_values(_clean(spark, base))
 
 
 def first_n_per_group(spark, base):
+    """First five locations of each raw run and first ten keys of each storage bucket."""
     return profile.first_n_per_group(_raw(spark, base), read_table(spark, base, "store_objects"))
 
 
 def model_band_summary(spark, base):
+    """Listings, median price and outliers per phone model and price band."""
     return profile.model_band_summary(_clean(spark, base))
 
 
 def daily_model_prices(spark, base):
+    """Listings and median asking price per phone model per day."""
     return profile.daily_model_prices(_raw(spark, base))
 
 
 def cross_keyword_overlap(spark, base):
+    """Listings found by several keywords of one run, and the keyword that keeps them."""
     return profile.cross_keyword_overlap(_raw(spark, base), read_table(spark, base, "search_runs"))
 
 
 def run_quality_scorecard(spark, base):
+    """Row count, missing fields, repeated URLs and unparsable texts per raw run."""
     return profile.run_quality_scorecard(_raw(spark, base))
 
 
 def distinct_listings_approx(spark, base):
+    """Estimated distinct listing URLs per day."""
     return profile.distinct_listings_approx(_raw(spark, base))
 
 
 def listing_lifecycle(spark, base):
+    """First and last run, sightings, days seen and distinct prices per tracked listing."""
     return profile.listing_lifecycle(read_table(spark, base, "listings_detailed"))
 
 
 def listing_price_changes(spark, base):
+    """Every detailed sighting whose price text differs from the listing's previous one."""
     return profile.listing_price_changes(read_table(spark, base, "listings_detailed"))
 
 
 def price_drops(spark, base):
+    """Listings whose latest asking price is below their first, with the drop."""
     return profile.price_drops(read_table(spark, base, "listings_detailed"))
 
 
 def search_fill_rate(spark, base):
+    """Searches, failures, items and share of the item limit filled, per flow and keyword."""
     return profile.search_fill_rate(read_table(spark, base, "search_runs"), _raw(spark, base))
 
 
 def batch_gate(spark, base):
+    """Pass, fail or skip verdict of every scrape run."""
     return quality.batch_gate(read_table(spark, base, "search_runs"), _raw(spark, base))
 
 
 def contract_check(spark, base):
+    """The clean table's contract checks: rows, required columns and their types."""
     return quality.contract_check(_clean(spark, base))
 
 
 def quality_report(spark, base):
+    """One-row cleaning report over the raw listings and the clean table."""
     raw = _raw(spark, base)
     return quality.quality_report(raw, clean.clean_listings(raw, AS_OF))
 
 
 def verification_report(spark, base):
+    """One-row verification report of the clean table."""
     return quality.verification_report(_clean(spark, base), AS_OF)
 
 
 def run_summary(spark, base):
+    """One row per scrape run: flow, keywords, search outcomes, rows, URLs and first locations."""
     return quality.run_summary(read_table(spark, base, "search_runs"), _raw(spark, base))
 
 
