@@ -64,6 +64,7 @@ CASED = "\\p{Lu}\\p{Ll}\\p{Lt}"
 
 
 def col_of(c: Column | str) -> Column:
+    """A Column for a column name or Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -92,6 +93,7 @@ def title_case(c: Column | str) -> Column:
 
 
 def titlecase_location(c: Column | str) -> Column:
+    """Trimmed, title-cased location text."""
     return title_case(strip_ws(c))
 
 
@@ -147,6 +149,7 @@ def with_phone_model(df, title_lower: Column | str, name: str = "phone_model"):
 
 
 def price_category(price_numeric: Column | str) -> Column:
+    """Price band of a parsed price; a missing price is 'Unknown'."""
     p = col_of(price_numeric)
     expr = F.when(p.isNull(), F.lit(UNKNOWN_BAND))
     for bound, label in PRICE_BANDS:
@@ -180,6 +183,7 @@ def days_since(ts: Column | str, as_of: dt.datetime) -> Column:
 
 
 def timestamp_literal(value: dt.datetime) -> Column:
+    """A naive timestamp literal."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
@@ -231,14 +235,17 @@ def naive_format(ts: Column | str, layout: str) -> Column:
 
 
 def run_key(ts: Column | str) -> Column:
+    """``yyyyMMdd_HHmmss`` run stamp of a naive timestamp."""
     return naive_format(ts, "yyyyMMdd_HHmmss")
 
 
 def hour_key(ts: Column | str) -> Column:
+    """``yyyyMMdd_HH`` key of a naive timestamp."""
     return naive_format(ts, "yyyyMMdd_HH")
 
 
 def day_key(ts: Column | str) -> Column:
+    """``yyyyMMdd`` key of a naive timestamp."""
     return naive_format(ts, "yyyyMMdd")
 
 

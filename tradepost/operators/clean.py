@@ -50,6 +50,7 @@ def price_bounds(df: DataFrame, price: str = "price_numeric",
 
 
 def outlier_flag(price: Column, bounds: Column) -> Column:
+    """True when the price lies strictly outside the bounds; a missing price is not an outlier."""
     lo, hi = F.get(bounds, 0), F.get(bounds, 1)
     return F.coalesce((price < lo) | (price > hi), F.lit(False))
 

@@ -28,10 +28,12 @@ def keep_first(df: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
 
 
 def keep_last(df: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
+    """The highest-``order`` row per key; NULL keys form one group."""
     return _pick(df, keys, order, F.max)
 
 
 def dedup_keep_first(df: DataFrame, key: str = "url") -> DataFrame:
+    """The earliest row per URL by ``seq``; all NULL URLs form one group."""
     return keep_first(df, [key])
 
 

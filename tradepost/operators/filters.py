@@ -32,6 +32,7 @@ def min_title_filter(df: DataFrame, min_chars: int = MIN_TITLE_CHARS) -> DataFra
 
 
 def drop_missing_keys(df: DataFrame, keys=("title", "url")) -> DataFrame:
+    """Drop rows lacking any of the key columns (title and URL by default)."""
     return df.dropna(subset=list(keys))
 
 
@@ -41,6 +42,7 @@ def fill_defaults(df: DataFrame) -> DataFrame:
 
 
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
+    """Keep rows with a value in every column (empty strings count as values)."""
     return df.dropna(how="any")
 
 
@@ -55,10 +57,12 @@ def derive_prices(df: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def is_valid_url(url_col="url", pattern: str = ITEM_URL_PATTERN):
+    """Whether the URL matches the unanchored item-link pattern; a missing URL is invalid."""
     return F.coalesce(X.col_of(url_col).rlike(pattern), F.lit(False))
 
 
 def valid_url_filter(df: DataFrame, pattern: str = ITEM_URL_PATTERN) -> DataFrame:
+    """Keep rows whose URL looks like a marketplace item link."""
     return df.filter(is_valid_url("url", pattern))
 
 

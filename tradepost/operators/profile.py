@@ -40,11 +40,13 @@ def duplicate_count(listings: DataFrame, by: str = "run_id") -> DataFrame:
 
 
 def priced(listings: DataFrame) -> DataFrame:
+    """Add ``price_numeric`` parsed from the price text."""
     return listings.withColumn("price_numeric", X.parse_price("price"))
 
 
 def price_quantiles(listings: DataFrame, by: str = "keyword",
                     low: float = 0.01, high: float = 0.99) -> DataFrame:
+    """Exact interpolated quantiles of parsed prices per group."""
     q = F.percentile("price_numeric", F.array(F.lit(low), F.lit(high)))
     return (priced(listings).groupBy(by).agg(q.alias("q"))
             .select(by, F.get("q", 0).alias("p1"), F.get("q", 1).alias("p99")))
@@ -60,12 +62,14 @@ def price_quantiles_approx(listings: DataFrame, by: str = "keyword", low: float
 
 
 def price_summary(price: Column | str) -> list[Column]:
+    """The price statistics as aggregate columns."""
     p = X.col_of(price)
     return [F.count(p).alias("n"), F.avg(p).alias("mean"), F.median(p).alias("median"),
             F.stddev_samp(p).alias("stddev"), F.min(p).alias("min"), F.max(p).alias("max")]
 
 
 def price_stats(listings: DataFrame, by: str = "keyword") -> DataFrame:
+    """Count, mean, exact median, sample deviation, minimum and maximum of parsed prices per group."""
     return priced(listings).groupBy(by).agg(*price_summary("price_numeric"))
 
 
@@ -95,6 +99,7 @@ def value_distribution(clean: DataFrame, dimensions=DISTRIBUTION_DIMENSIONS) ->
 
 
 def completeness(clean: DataFrame) -> DataFrame:
+    """Rows and percent of rows with a title, a price and a location."""
     n = F.count("*")
     return clean.agg(
         n.alias("rows"),
@@ -104,6 +109,7 @@ def completeness(clean: DataFrame) -> DataFrame:
 
 
 def outlier_rate(clean: DataFrame) -> DataFrame:
+    """Rows, flagged outliers and their percent."""
     n = F.count("*")
     outliers = F.count_if(F.col("is_price_outlier"))
     return clean.agg(n.alias("rows"), outliers.alias("outliers"),
@@ -111,6 +117,7 @@ def outlier_rate(clean: DataFrame) -> DataFrame:
 
 
 def distinct_models(clean: DataFrame) -> DataFrame:
+    """Number of distinct non-NULL phone models."""
     return clean.agg(F.count_distinct("phone_model").alias("unique_models"))
 
 
@@ -135,6 +142,7 @@ def keyword_yield(search_runs: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def detail_coverage(detailed: DataFrame, by: str = "run_id") -> DataFrame:
+    """Per run: rows, rows with a condition and rows with a description (missing tokens count as missing)."""
     rows = filters.normalize_missing(detailed)
     return rows.groupBy(by).agg(F.count("*").alias("rows"),
                                 F.count("condition").alias("with_condition"),
@@ -170,6 +178,7 @@ def top_values(clean: DataFrame, limits: dict[str, int] | None = None) -> DataFr
 
 def first_n_per_group(listings: DataFrame, store_objects: DataFrame,
                       locations: int = 5, keys: int = 10) -> DataFrame:
+    """First locations seen per run and smallest object keys per bucket, as one table."""
     locs = (distinct_values(listings).filter(F.col("ord") <= locations)
             .select(F.lit("run_location").alias("kind"), F.col("run_id").alias("grp"),
                     "ord", F.col("location").alias("value")))
@@ -182,6 +191,7 @@ def first_n_per_group(listings: DataFrame, store_objects: DataFrame,
 
 
 def model_band_summary(clean: DataFrame) -> DataFrame:
+    """Per phone model and price band: rows, exact median price and outliers."""
     return clean.groupBy("phone_model", "price_category").agg(
         F.count("*").alias("listings"), F.median("price_numeric").alias("median_price"),
         F.count_if(F.col("is_price_outlier")).alias("outliers"))
@@ -213,6 +223,7 @@ def cross_keyword_overlap(listings: DataFrame, search_runs: DataFrame) -> DataFr
 
 
 def run_quality_scorecard(listings: DataFrame, by: str = "run_id") -> DataFrame:
+    """Per run: rows, missing titles and prices, repeated URLs, and price or time texts that fail to parse."""
     rows = filters.normalize_missing(listings)
     price = F.col("price")
     bad_price = price.isNotNull() & (price != X.PRICE_NOT_LISTED) & X.parse_price(price).isNull()
@@ -233,6 +244,7 @@ def distinct_listings_approx(listings: DataFrame, rsd: float = 0.01) -> DataFram
 
 
 def listing_lifecycle(detailed: DataFrame) -> DataFrame:
+    """Per listing URL: first and last run, sightings, days seen and distinct price texts."""
     rows = filters.normalize_missing(detailed).filter(F.col("url").isNotNull())
     return rows.groupBy("url").agg(
         F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"),

@@ -81,11 +81,13 @@ def incremental_snapshots(spark: SparkSession, source: str, root: str, name_glob
 
 
 def read_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The daily tables an incremental snapshot job has written."""
     schema = T.StructType(LISTINGS_DETAILED.fields + [T.StructField("day", T.StringType())])
     return spark.read.schema(schema).parquet(f"{root}/daily").select("day", *LISTINGS_DETAILED.fieldNames())
 
 
 def read_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly snapshots an incremental snapshot job has written."""
     schema = T.StructType(LISTINGS_DETAILED.fields + [T.StructField("hour", T.StringType())])
     return spark.read.schema(schema).parquet(f"{root}/hourly").select("hour", *LISTINGS_DETAILED.fieldNames())
 
@@ -93,7 +95,8 @@ def read_hourly(spark: SparkSession, root: str) -> DataFrame:
 GATE_SCHEMA = "run_id string, verdict string, rows bigint, missing_titles bigint, duplicate_urls bigint"
 
 
-def streaming_batch_gate(spark: SparkSession, source: str, root: str, name_glob: str | None = None, files_per_batch: int = 1,
+def streaming_batch_gate(spark: SparkSession, source: str, root: str, name_glob: str | None = None,
+                         files_per_batch: int = 1,
                          available_now: bool = True):
     """Gate raw runs as their rows arrive; passing runs are published to ``raw/``.
 
@@ -148,13 +151,15 @@ def _withdraw(spark: SparkSession, raw_root: str, runs: list[str]) -> None:
 
 
 def read_gates(spark: SparkSession, root: str) -> DataFrame:
+    """The verdicts a streaming gate has written."""
     schema = T.StructType([f for f in T._parse_datatype_string(GATE_SCHEMA).fields if f.name != "run_id"]
                           + [T.StructField("run_id", T.StringType())])
     return spark.read.schema(schema).parquet(f"{root}/gates").select(
         "run_id", "verdict", "rows", "missing_titles", "duplicate_urls")
 
 
-def raw_snapshot_stream(spark: SparkSession, source: str, root: str, name_glob: str | None = None, files_per_batch: int = 1,
+def raw_snapshot_stream(spark: SparkSession, source: str, root: str, name_glob: str | None = None,
+                        files_per_batch: int = 1,
                         available_now: bool = True):
     """Land arriving raw rows as per-run CSV snapshots with the exactly-once file sink.
 
