@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradepost.catalog import table_path
-from tradepost.llm import bpe, decontamination, near_duplicates, secrets, toxicity, url_filter
+from tradepost.llm import (bpe, decontamination, language, near_duplicates, packing, secrets, toxicity, url_filter,
+                           vector_search)
 
 # Site rules of the crawl, most general first.
 SITE_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -87,3 +88,24 @@ def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain an item of the benchmark, with the item."""
     return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten nearest vectors by inner product for every hundredth embedding."""
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", vector_search.quantized(F.col("embedding")).alias("vector"))
+    return vector_search.top_products(vectors, F.col("vec_id") % 100 == 0)
+
+
+def pack_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as rows of 2,048 token ids."""
+    return packing.packed_tokens(_table(spark, folder, "documents"))
+
+
+def label_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model that never saw a quarter of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.where(_bucket(4) != 2))
+    found = docs.select("doc_id", language.language(F.col("text"), model, docs).alias("found"))
+    return found.select("doc_id", F.coalesce(_bucket(4) == 2, F.lit(False)).alias("held_out"),
+                        F.col("found.lang").alias("lang_pred"), "found.score", F.col("found.parts").alias("parts"))
