@@ -187,13 +187,14 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Fit the model on at most ``sample`` documents of each language.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; rows without a text or
-    language are left out.  The sample is drawn by a hash of the id.
+    language are left out.  The sample is drawn by a hash of the id;
+    its ids, bounded by ``sample``, go to every task.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang")
               .distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
               .drop("place"))
-    rows = docs.join(chosen, ["doc_id", "lang"]).orderBy("doc_id", "text").select("text", "lang").toArrow()
+    rows = docs.join(F.broadcast(chosen), ["doc_id", "lang"]).orderBy("doc_id", "text").select("text", "lang").toArrow()
     return fit(rows.column("text"), rows.column("lang").to_pylist())
 
 

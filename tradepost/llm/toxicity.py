@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradepost.llm.words import CHUNK_BYTES, Words, mix
+from tradepost.llm.words import CHUNK_BYTES, Words, chunks, mix
 from tradepost.session import ship_package
 
 BITS = 18
@@ -88,12 +88,24 @@ class ToxicityModel:
             ["score", "sentences"])
 
 
+def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text of every sentence, and the sentence of every feature."""
+    docs, sentences, features = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    at = seen = 0
+    for batch in chunks(pa.table({"text": texts}).combine_chunks().to_batches(), "text"):
+        part = Sentences(batch.column("text"))
+        number = np.repeat(np.arange(len(part.first)), np.diff(np.append(part.first, len(part.features))))
+        docs.append(part.doc + at)
+        sentences.append(np.tile(number + seen, 2))
+        features.append(part.features.T.ravel())
+        at, seen = at + batch.num_rows, seen + len(part.first)
+    return np.concatenate(docs), np.concatenate(sentences), np.concatenate(features)
+
+
 def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Fit sentence weights from document labels (1 toxic, 0 not)."""
-    bags = Sentences(texts)
-    sentence = np.repeat(np.arange(len(bags.first)), np.diff(np.append(bags.first, len(bags.features))))
-    features, sentence = bags.features.T.ravel().astype(np.int64), np.tile(sentence, 2)
-    holds = np.unique(bags.doc[sentence] * (1 << BITS) + features) if len(features) else features
+    doc, sentence, features = _bags(texts)
+    holds = np.unique(doc[sentence] * (1 << BITS) + features) if len(features) else features
     bad = np.bincount(holds % (1 << BITS), toxic[holds >> BITS] == 1, 1 << BITS)
     good = np.bincount(holds % (1 << BITS), toxic[holds >> BITS] == 0, 1 << BITS)
     known = (bad >= SUPPORT) & (bad * (toxic == 0).sum() > LIFT * good * (toxic == 1).sum())
@@ -101,11 +113,11 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     weights, bias = np.zeros(1 << BITS), BIAS
     seen = np.full(1 << BITS, 1e-8)
     share = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum()))
-    for _ in range(STEPS if len(bags.first) else 0):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(sentence, weights[features], len(bags.first)) + bias, -30, 30)))
-        clean = np.exp(np.bincount(bags.doc, np.log1p(-np.minimum(p, 1 - 1e-9)), minlength=len(toxic)))
+    for _ in range(STEPS if len(doc) else 0):
+        p = 1 / (1 + np.exp(-np.clip(np.bincount(sentence, weights[features], len(doc)) + bias, -30, 30)))
+        clean = np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-9)), minlength=len(toxic)))
         pull = np.where(toxic == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0) * share
-        slope = np.bincount(features, (pull[bags.doc] * p)[sentence], 1 << BITS)
+        slope = np.bincount(features, (pull[doc] * p)[sentence], 1 << BITS)
         seen += slope ** 2
         rate = RATE / np.sqrt(seen)
         weights -= rate * slope
@@ -118,13 +130,13 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``toxic``.  The sample is drawn by a hash of the id, so it is the same in
-    every run.  Labels other than 0 and 1 are ignored; without any labelled
+    every run; its ids, bounded by ``sample``, go to every task.  Labels other than 0 and 1 are ignored; without any labelled
     document every score is near zero.
     """
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toArrow()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow()
     return fit(rows.column("text"), rows.column("toxic").to_numpy())
 
 
