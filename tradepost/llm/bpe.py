@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradepost.llm.words import chunks
-from tradepost.session import ship_package
+from tradepost.session import ship_package, shared_root
 
 # Words in the lexicon, and words whose ids a Python worker remembers at most.
 LEXICON, REMEMBERED = 100_000, 500_000
@@ -276,7 +276,11 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, rules: MergeRules, count: int = LEXICON) -> list[str]:
-    """The ``count`` most frequent words of all texts, ties in word order."""
+    """The most frequent words of all texts, ``count`` at most.
+
+    Words are taken down to a frequency that leaves no more than ``count``, so
+    only those few ever reach the driver.  Words seen once are never frequent.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in chunks(batches, "text"):
@@ -289,9 +293,16 @@ def frequent_words(docs: DataFrame, rules: MergeRules, count: int = LEXICON) ->
         yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())],
                                          ["word", "n"])
 
-    rows = (docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "word").limit(count).collect())
-    return [r.word for r in rows]
+    shared_root(docs.sparkSession)
+    words = (docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+             .where("n > 1").withColumn("step", F.floor(F.log2("n") * 8)).checkpoint())
+    total, least = 0, None
+    for row in sorted(words.groupBy("step").count().collect(), reverse=True):
+        total += row["count"]
+        if total > count:
+            break
+        least = row["step"]
+    return sorted(row.word for row in words.where(F.col("step") >= least).select("word").collect()) if least is not None else []
 
 
 def tokenizer_path(folder: str | None = None) -> str:

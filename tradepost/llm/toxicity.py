@@ -130,8 +130,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``toxic``.  The sample is drawn by a hash of the id, so it is the same in
-    every run; its ids, bounded by ``sample``, go to every task.  Labels other than 0 and 1 are ignored; without any labelled
-    document every score is near zero.
+    every run; its ids, bounded by ``sample``, go to every task.  Labels other
+    than 0 and 1 are ignored; without any labelled document every score is near
+    zero.
     """
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
