@@ -10,27 +10,14 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-# A scan of at most this many splits (at most about one gigabyte with the
-# default 128 MB split size) is cheap to redistribute.
-SMALL_SCAN_SPLITS = 8
+def stream_path(base: str, name: str) -> str:
+    """Pattern for a file stream over one stored table, be it a file or a folder of files.
 
-
-def spread(df: DataFrame, max_splits: int = SMALL_SCAN_SPLITS) -> DataFrame:
-    """Spread a small scan that yields fewer splits than the cluster has cores.
-
-    A Parquet row group is the smallest unit a scan can split, so a small
-    table written as one row group is read by one task and every per-row rule
-    after it runs single-threaded.  Such scans (at most ``max_splits`` splits)
-    are redistributed round-robin.  A larger scan is left as it is, whatever
-    the core count, so no big table is shuffled for parallelism.
+    A stream takes a plain path for a folder; as a pattern it may also name a file.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < cores and splits <= max_splits:
-        return df.repartition(cores)
-    return df
+    return table_path(base, name)[:-1] + "[t]"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one stored table ``<base>/<name>.parquet``."""
-    return spread(spark.read.parquet(table_path(base, name)))
+    return spark.read.parquet(table_path(base, name))

@@ -63,24 +63,19 @@ def flag_price_outliers(df: DataFrame, low: float = LOW_QUANTILE,
     return priced.withColumn("is_price_outlier", outlier_flag(F.col("price_numeric"), bounds))
 
 
-def prepared(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Normalised rows with keys, defaults and features, before deduplication."""
-    rows = filters.normalize_missing(raw)
-    rows = filters.drop_missing_keys(rows)
-    rows = filters.fill_defaults(rows)
-    return with_features(rows, as_of)
-
-
 def clean_listings(raw: DataFrame, as_of: dt.datetime,
                    url_pattern: str = filters.ITEM_URL_PATTERN,
                    max_title: int = filters.MAX_TITLE_CHARS) -> DataFrame:
-    """One typed, enriched row per valid listing URL (16 columns)."""
-    rows = prepared(raw, as_of)
-    kept = dedup.dedup_keep_first(rows)
+    """One typed, enriched row per valid listing URL (16 columns).
+
+    Columns are derived after deduplication, for the surviving rows only.
+    """
+    rows = filters.drop_missing_keys(filters.normalize_missing(raw))
+    kept = with_features(filters.fill_defaults(dedup.dedup_keep_first(rows)), as_of)
     # The bounds need only the first price per URL: a narrow second reduction
     # shuffles three columns instead of the whole row.
-    first_prices = (rows.groupBy("url").agg(F.min(F.struct("seq", "price_numeric")).alias("f"))
-                    .select(F.col("f.price_numeric").alias("price_numeric")))
+    first_prices = (rows.groupBy("url").agg(F.min(F.struct("seq", "price")).alias("f"))
+                    .select(X.parse_price("f.price").alias("price_numeric")))
     bounds = price_bounds(first_prices)
     flagged = kept.withColumn("is_price_outlier", outlier_flag(F.col("price_numeric"), bounds))
     valid = flagged.filter(filters.is_valid_url("url", url_pattern)

@@ -23,10 +23,23 @@ def _stamp(as_of: dt.datetime) -> str:
     return as_of.strftime("%Y%m%d_%H%M%S")
 
 
+PAGE_POSITIONS = 1 << 20
+
+
 def _write_report(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)
 
 
+def _scrape_order():
+    """Order of a record within the job: page, then position in the page.
+
+    A page with more positions than fit makes the job fail.
+    """
+    fits = F.when(F.col("pos") < PAGE_POSITIONS, F.col("pos")).otherwise(
+        F.raise_error(F.lit(f"a page holds {PAGE_POSITIONS} links or more")).cast("int"))
+    return F.col("page_id") * F.lit(PAGE_POSITIONS) + fits
+
+
 def full_etl(spark: SparkSession, pages: DataFrame, search_runs: DataFrame,
              warehouse: DataFrame, root: str, as_of: dt.datetime) -> DataFrame:
     """Stored search pages to a verified clean listing table.
@@ -39,9 +52,7 @@ def full_etl(spark: SparkSession, pages: DataFrame, search_runs: DataFrame,
     verification reports are written from the published table.
     """
     records = extract.listing_records(pages, search_runs, extract.COMPLETE)
-    # Scrape order within the job: page, then document position (a page holds
-    # far fewer than 2**20 anchors).
-    raw = records.withColumn("seq", F.col("page_id") * F.lit(1 << 20) + F.col("pos"))
+    raw = records.withColumn("seq", _scrape_order())
     sinks.csv_snapshot_sink(raw.select(LISTINGS_RAW.fieldNames()), f"{root}/raw")
     stored_raw = scans.csv_scan(spark, f"{root}/raw", _partition_last(LISTINGS_RAW, "run_id"))
     cleaned = clean.clean_listings(stored_raw, as_of)
@@ -131,7 +142,7 @@ def basic_ingest(spark: SparkSession, pages: DataFrame, search_runs: DataFrame,
     distinct locations and the range of its raw price texts.
     """
     records = extract.listing_records(pages, search_runs, extract.BASIC)
-    raw = records.withColumn("seq", F.col("page_id") * F.lit(1 << 20) + F.col("pos"))
+    raw = records.withColumn("seq", _scrape_order())
     sinks.csv_snapshot_sink(raw.select(LISTINGS_RAW.fieldNames()), f"{root}/raw")
     locations = (profile.distinct_values(raw).groupBy("run_id")
                  .agg(F.transform(F.array_sort(F.collect_list(F.struct("ord", "location"))),

@@ -49,8 +49,8 @@ def csv_scan_declared(spark: SparkSession, path: str, declared: T.StructType,
 
 
 def align(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Columns of ``schema`` in its order and types (values that do not fit become NULL)."""
-    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Columns of ``schema`` in its order and types ; a value that does not fit makes the job fail."""
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def json_records_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

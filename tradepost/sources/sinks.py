@@ -45,7 +45,8 @@ def processed_sink(clean: DataFrame, root: str, stamp: str, check=None) -> tuple
 
     The rows are computed once: they are written to a staging folder under
     ``root``, ``check`` (if given) is run on the staged copy and may raise, and
-    only then is the staged folder renamed to its published place.  The CSV twin
+    only then is the staged folder renamed to its published place.  An earlier
+    result under the same stamp is replaced, so a job can be run again.  The CSV twin
     is produced from the published files, so both copies hold the same rows
     under the same run stamp.
     """
@@ -63,13 +64,15 @@ def processed_sink(clean: DataFrame, root: str, stamp: str, check=None) -> tuple
 
 
 def _rename(spark, source: str, target: str) -> None:
-    """Move a folder this job just wrote to its published path."""
+    """Publish a folder this job just wrote; an earlier result there is overwritten."""
     jvm = spark.sparkContext._jvm
     src = jvm.org.apache.hadoop.fs.Path(source)
     dst = jvm.org.apache.hadoop.fs.Path(target)
     fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.mkdirs(dst.getParent())
-    if fs.exists(dst) or not fs.rename(src, dst):
+    if fs.exists(dst):
+        spark.read.parquet(source).write.mode("overwrite").option("compression", "snappy").parquet(target)
+    elif not fs.rename(src, dst):
         raise IOError(f"could not publish {source} as {target}")
 
 
