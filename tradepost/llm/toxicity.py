@@ -21,7 +21,7 @@ from tradepost.session import ship_package
 
 BITS = 18
 # Labelled documents of either class that the model is fitted on at most.
-SAMPLE = 3000
+SAMPLE = 2000
 STEPS, RATE, SPARSITY, BIAS = 300, 0.5, 1e-4, -9.0
 # A word or word beginning counts only if so many toxic documents hold it, and
 # that many times more often than others do.
@@ -90,13 +90,13 @@ class ToxicityModel:
 
 def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text of every sentence, and the sentence of every feature."""
-    docs, sentences, features = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    docs, sentences, features = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
     at = seen = 0
     for batch in chunks(pa.table({"text": texts}).combine_chunks().to_batches(), "text"):
         part = Sentences(batch.column("text"))
         number = np.repeat(np.arange(len(part.first)), np.diff(np.append(part.first, len(part.features))))
         docs.append(part.doc + at)
-        sentences.append(np.tile(number + seen, 2))
+        sentences.append(np.tile(number + seen, 2).astype(np.int32))
         features.append(part.features.T.ravel())
         at, seen = at + batch.num_rows, seen + len(part.first)
     return np.concatenate(docs), np.concatenate(sentences), np.concatenate(features)
