@@ -59,7 +59,7 @@ class ItemIndex:
         term, item = pairs // max(n, 1), pairs % max(n, 1)
         df = np.bincount(term, minlength=len(self.terms))
         idf = np.log1p((n - df + 0.5) / (df + 0.5))
-        impact = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[item] / length.mean()))
+        impact = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[item] * n / max(1, length.sum())))
         impact /= np.bincount(item, impact, n)[item]
         # Postings by term; a term in many items is common and opens no block.
         self.item, self.impact, self.at = item, impact, np.searchsorted(term, np.arange(len(self.terms) + 1))
