@@ -5,13 +5,16 @@ import re
 
 import pytest
 
-from tradepost.jobs import cleaning, extraction, merges, profiles, storage
+from tradepost.catalog import read_table
+from tradepost.jobs import AS_OF, cleaning, extraction, merges, profiles, storage
+from tradepost.operators import clean, merge, quality
+from tradepost.sources import scans
 
 PAGE_JOBS = {"listing_links", "canonical_url", "card_title_image", "card_price_text", "card_location",
              "listing_records", "detail_condition", "detail_description", "enrich_with_details",
              "detailed_listing_records"}
 WRITING_JOBS = {"csv_snapshot_sink", "processed_sink", "json_records_sink", "json_document_sink",
-                "keyword_partitioned_sink"}
+                "keyword_partitioned_sink", "retention_sweep", "run_summary", "warehouse_upsert"}
 
 
 def jobs():
@@ -70,6 +73,22 @@ def test_plan_shape(spark, root, job):
     assert not unpartitioned_windows(plan), f"{job.__name__} has an unpartitioned window"
 
 
+@pytest.mark.parametrize("job", [extraction.card_price_text, extraction.card_location], ids=lambda f: f.__name__)
+def test_card_rules_need_no_shuffle(spark, root, job):
+    assert "Exchange" not in plan_text(job(spark, os.path.join(root, "sf0.001")))
+
+
+def test_stored_results_come_from_native_plans(spark, root):
+    """The plans behind the jobs that store their result before returning it."""
+    base = os.path.join(root, "sf0.001")
+    runs, raw, warehouse = (read_table(spark, base, n) for n in ("search_runs", "listings_raw", "warehouse_listings"))
+    incoming = clean.clean_listings(raw, AS_OF)
+    for df in (quality.run_summary(runs, raw), merge.warehouse_upsert(warehouse, incoming, AS_OF),
+               scans.retention_verdicts(read_table(spark, base, "store_objects"), AS_OF)):
+        plan = plan_text(df)
+        assert "Python" not in plan and "Arrow" not in plan and not unpartitioned_windows(plan)
+
+
 def test_window_check_sees_a_global_window(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F

@@ -23,10 +23,8 @@ def test_whitespace_rules_match_python(spark, values):
     assert got == [(" ".join(v.split()), v.strip()) for v in values]
 
 
-# Letters whose upper-case form is not their title-case form (such as the
-# dz digraph) or that change length when cased differ from Python by design.
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.text(alphabet=st.sampled_from(list("abcXYZ éÉ'-,.0129กรุงเทพ") + ["\t", " "]),
+@given(st.lists(st.text(alphabet=st.sampled_from(list("abcXYZ éÉßĳǅǆǱﬁև'-,.0129กรุงเทพ") + ["\t", " "]),
                         max_size=24), min_size=1, max_size=40))
 def test_title_case_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradepost.catalog import read_table
@@ -67,6 +68,17 @@ def test_parquet_scan_rejects_other_types(spark):
         raise AssertionError("a file with another column type was accepted")
 
 
+def test_parquet_scan_rejects_a_file_without_a_column(spark):
+    rows = tricky_rows(spark)
+    for column in ("price", "seq", "radius_km"):
+        out = fresh_dir(spark, "test_parquet_column")
+        rows.write.parquet(f"{out}/part=1")
+        assert scans.parquet_scan(spark, out, LISTINGS_RAW).count() == rows.count()
+        rows.drop(column).write.parquet(f"{out}/part=2")
+        with pytest.raises(Exception, match=f"no column {column}"):
+            scans.parquet_scan(spark, out, LISTINGS_RAW).collect()
+
+
 def test_file_manifest_of_empty_folder(spark):
     assert scans.file_manifest(spark, tempfile.mkdtemp(prefix="manifest-")).count() == 0
 
@@ -143,6 +155,9 @@ def test_streaming_gate_equals_batch_gate(spark, root):
     runs = raw.select("run_id").distinct()
     expected = sorted(map(tuple, quality.batch_gate(runs, raw).collect()))
     assert got == expected
+    passing = [r[0] for r in expected if r[1] == "pass"]
+    published = sorted(r.seq for r in snapshots.read_published(spark, out).collect())
+    assert published == sorted(r.seq for r in raw.filter(F.col("run_id").isin(passing)).collect())
 
 
 def test_newest_snapshot_is_read_whole(spark):
@@ -217,9 +232,8 @@ def test_gate_withdraws_a_run_that_fails_after_a_restart(spark):
     bad = [(10 + i, "20251122_090000", None, "฿1", "x", f"v{i}", None, None, "k", "b", 1) for i in range(4)]
     spark.createDataFrame(good, RAW_SCHEMA).write.mode("append").parquet(source)
     snapshots.streaming_batch_gate(spark, source, out).awaitTermination()
-    assert snapshots.read_raw_snapshots(spark, out).count() == 3
+    assert snapshots.read_published(spark, out).count() == 3
     spark.createDataFrame(bad, RAW_SCHEMA).write.mode("append").parquet(source)
     snapshots.streaming_batch_gate(spark, source, out).awaitTermination()
     assert [r.verdict for r in snapshots.read_gates(spark, out).collect()] == ["fail"]
-    back = scans.read_partitioned(spark, f"{out}/raw", LISTINGS_RAW, ["run_id"], fmt="csv")
-    assert back.count() == 0
+    assert snapshots.read_published(spark, out).count() == 0

@@ -21,3 +21,9 @@ def stream_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one stored table ``<base>/<name>.parquet``."""
     return spark.read.parquet(table_path(base, name))
+
+
+def has_table(spark: SparkSession, base: str, name: str) -> bool:
+    """Whether the folder holds a stored table of that name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)

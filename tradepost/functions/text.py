@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,10 +85,22 @@ def normalize_title(c: Column | str) -> Column:
     return F.regexp_replace(strip_ws(c), WS_RUN, " ")
 
 
+@cache
+def title_letters() -> dict[str, str]:
+    """Letters whose title case is not their upper case, such as digraphs and ligatures."""
+    letters = map(chr, range(0x10000))
+    return {a: a.title() for a in letters if a.title() != a.upper()}
+
+
 def title_case(c: Column | str) -> Column:
     """Python-style title case: a cased letter after an uncased one starts a word."""
+    special = title_letters()
+    table = F.map_from_arrays(F.lit(list(special)), F.lit(list(special.values())))
+
+    def capital(letter):
+        return F.when(letter.isin(list(special)), F.element_at(table, letter)).otherwise(F.upper(letter))
     pieces = F.split(col_of(c), f"(?<![{CASED}])(?=[{CASED}])", -1)
-    cased = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)),
+    cased = F.transform(pieces, lambda p: F.concat(capital(F.substring(p, 1, 1)),
                                                    F.lower(F.substring(p, 2, 1 << 30))))
     return F.array_join(cased, "")
 

@@ -27,8 +27,8 @@ def card_title_image(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _complete_cards(spark: SparkSession, base: str) -> DataFrame:
-    items = extract.read_page_items(read_table(spark, base, "search_pages"))
-    return extract.card_fields(items, extract.COMPLETE)
+    boxes = extract.read_boxes(read_table(spark, base, "search_pages"))
+    return extract.card_fields(boxes, extract.COMPLETE)
 
 
 def card_price_text(spark: SparkSession, base: str) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradepost.catalog import read_table
+from tradepost.catalog import read_table, table_path
 from tradepost.jobs import AS_OF
 from tradepost.jobs import rules_sql as R
 from tradepost.operators import clean, profile, quality
+from tradepost.plans import flows
+from tradepost.session import fresh_dir
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
@@ -161,7 +163,8 @@ def verification_report(spark, base):
 
 def run_summary(spark, base):
     """One row per scrape run: flow, keywords, search outcomes, rows, URLs and first locations."""
-    return quality.run_summary(read_table(spark, base, "search_runs"), _raw(spark, base))
+    return flows.run_summary(spark, read_table(spark, base, "search_runs"), _raw(spark, base),
+                             fresh_dir(spark, "run_summary"), table_path(base, "listings_raw"))
 
 
 # DuckDB statements computing the same results over the stored tables.

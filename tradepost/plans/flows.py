@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradepost.functions import text as X
 from tradepost.operators import clean, dedup, extract, filters, merge, profile, quality
-from tradepost.schemas import CLEAN_COLUMNS, LISTINGS_RAW, PRODUCT_COLUMNS
+from tradepost.schemas import CLEAN_COLUMNS, LISTINGS_RAW, PRODUCT_COLUMNS, WAREHOUSE
 from tradepost.session import shared_root
 from tradepost.sources import scans, sinks
 
@@ -40,16 +40,34 @@ def _scrape_order():
     return F.col("page_id") * F.lit(PAGE_POSITIONS) + fits
 
 
+def load_warehouse(spark: SparkSession, warehouse: DataFrame | None, incoming: DataFrame,
+                   root: str, as_of: dt.datetime) -> DataFrame:
+    """Upsert clean rows into the warehouse table and return its new version.
+
+    The incoming rows replace the staging table ``warehouse_staging/``.  The new
+    version goes to ``warehouse/``, so the table being read is never overwritten;
+    without a ``warehouse`` it starts empty.  ``reports/warehouse_load`` counts the
+    staged rows and the prices too large for the table, which become NULL.
+    """
+    if warehouse is None:
+        warehouse = spark.createDataFrame([], WAREHOUSE)
+    incoming.write.mode("overwrite").parquet(f"{root}/warehouse_staging")
+    staged = spark.read.parquet(f"{root}/warehouse_staging")
+    merge.warehouse_upsert(warehouse, staged, as_of).write.mode("overwrite").parquet(f"{root}/warehouse")
+    _write_report(staged.agg(F.count("*").alias("staged_rows"), merge.price_overflows().alias("price_overflows")),
+                  f"{root}/reports/warehouse_load")
+    return spark.read.parquet(f"{root}/warehouse")
+
+
 def full_etl(spark: SparkSession, pages: DataFrame, search_runs: DataFrame,
              warehouse: DataFrame, root: str, as_of: dt.datetime) -> DataFrame:
     """Stored search pages to a verified clean listing table.
 
     Raw records are stored as one CSV snapshot per run, cleaned into a staging
     folder, checked against the clean-table contract there, and only then
-    published as Parquet with a CSV twin.  The warehouse table is upserted into a new version under
-    ``warehouse/`` (the input table is never overwritten while being read),
-    with the incoming rows staged in ``warehouse_staging/``.  Quality and
-    verification reports are written from the published table.
+    published as Parquet with a CSV twin and loaded into the warehouse table
+    (``load_warehouse``).  Quality and verification reports are written from
+    the published table.
     """
     records = extract.listing_records(pages, search_runs, extract.COMPLETE)
     raw = records.withColumn("seq", _scrape_order())
@@ -58,12 +76,8 @@ def full_etl(spark: SparkSession, pages: DataFrame, search_runs: DataFrame,
     cleaned = clean.clean_listings(stored_raw, as_of)
     parquet_path, _ = sinks.processed_sink(cleaned, root, _stamp(as_of), check=quality.assert_contract)
     published = spark.read.parquet(parquet_path)
-    published.write.mode("overwrite").parquet(f"{root}/warehouse_staging")
-    staged = spark.read.parquet(f"{root}/warehouse_staging")
-    merge.warehouse_upsert(warehouse, staged, as_of).write.mode("overwrite").parquet(f"{root}/warehouse")
-    report = quality.quality_report(stored_raw, published).withColumn(
-        "price_overflows", merge.price_overflows(staged))
-    _write_report(report, f"{root}/reports/quality")
+    load_warehouse(spark, warehouse, published, root, as_of)
+    _write_report(quality.quality_report(stored_raw, published), f"{root}/reports/quality")
     _write_report(quality.verification_report(published, as_of), f"{root}/reports/verification")
     return published.select(CLEAN_COLUMNS)
 
@@ -141,7 +155,9 @@ def basic_ingest(spark: SparkSession, pages: DataFrame, search_runs: DataFrame,
     Writes a raw CSV snapshot per run and a run summary holding the run's
     distinct locations and the range of its raw price texts.
     """
-    records = extract.listing_records(pages, search_runs, extract.BASIC)
+    shared_root(spark)
+    # The records feed three outputs: the pages are parsed once.
+    records = extract.listing_records(pages, search_runs, extract.BASIC).checkpoint(eager=True)
     raw = records.withColumn("seq", _scrape_order())
     sinks.csv_snapshot_sink(raw.select(LISTINGS_RAW.fieldNames()), f"{root}/raw")
     locations = (profile.distinct_values(raw).groupBy("run_id")
@@ -169,3 +185,24 @@ def product_etl(spark: SparkSession, products: DataFrame, root: str, as_of: dt.d
         "output_key", F.lit(out_key))
     summary.write.mode("overwrite").parquet(f"{root}/reports/run_summary")
     return result
+
+
+def retention_sweep(spark: SparkSession, objects: DataFrame, root: str, as_of: dt.datetime,
+                    days: int = 30) -> DataFrame:
+    """Keep or expire each raw snapshot; ``reports/retention`` counts the expired ones.
+
+    This is always a dry run: the verdicts are stored for whoever deletes.
+    """
+    scans.retention_verdicts(objects, as_of, days).write.mode("overwrite").parquet(f"{root}/retention")
+    verdicts = spark.read.parquet(f"{root}/retention")
+    _write_report(scans.retention_report(verdicts), f"{root}/reports/retention")
+    return verdicts
+
+
+def run_summary(spark: SparkSession, search_runs: DataFrame, listings: DataFrame, root: str,
+                source: str) -> DataFrame:
+    """The summary of each scrape run, stored with where its rows came from and where it went."""
+    output = f"{root}/run_summary"
+    (quality.run_summary(search_runs, listings)
+     .withColumns({"source": F.lit(source), "output": F.lit(output)}).write.mode("overwrite").parquet(output))
+    return spark.read.parquet(output).drop("source", "output")

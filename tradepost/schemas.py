@@ -52,7 +52,19 @@ LISTINGS_CLEAN = T.StructType([
     T.StructField("days_since_scraped", T.IntegerType()),
 ])
 
-WAREHOUSE_COLUMNS = ["id"] + CLEAN_COLUMNS + ["created_at"]
+# The warehouse keeps prices as exact decimals and adds a serial id and the insert time.
+WAREHOUSE = T.StructType(
+    [T.StructField("id", T.LongType())]
+    + [T.StructField("price_numeric", T.DecimalType(10, 2)) if f.name == "price_numeric" else f
+       for f in LISTINGS_CLEAN.fields]
+    + [T.StructField("created_at", T.TimestampNTZType())])
+
+# Greatest text lengths the warehouse table accepts; other texts are unbounded.
+WAREHOUSE_WIDTHS = {"phone_model": 50, "price": 50, "price_category": 50, "location_clean": 100,
+                    "keyword": 100, "search_location": 100}
+
+# Columns that a known listing takes from its newest clean row.
+WAREHOUSE_UPDATES = ["price_numeric", "scraped_at"]
 
 PRODUCT_COLUMNS = ["file_key", "id", "name", "price", "category", "timestamp"]
 

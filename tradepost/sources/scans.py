@@ -62,7 +62,7 @@ def json_records_scan(spark: SparkSession, path: str, schema: T.StructType | Non
 
 
 def check_parquet_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Fail unless every Parquet file under ``path`` holds the declared columns and types."""
+    """Fail if the files under ``path`` together lack a declared column or hold it in another type."""
     found = spark.read.option("mergeSchema", "true").parquet(path).schema
     have = {f.name: f.dataType for f in found.fields}
     problems = []
@@ -76,14 +76,32 @@ def check_parquet_schema(spark: SparkSession, path: str, schema: T.StructType) -
         raise ValueError(f"schema mismatch in {path}: " + "; ".join(problems))
 
 
+# What the reader puts in place of a column that a file lacks, by column type.
+# No listing holds these values, so a row that shows one comes from such a file.
+ABSENT = {"string": "\u0001no such column\u0001", "bigint": -(1 << 63), "int": -(1 << 31)}
+
+
 def parquet_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet with a declared schema, failing on a file that does not match it.
 
-    Merging the footers of all files makes a file with a different type fail
-    the check as well as one lacking a column.
+    The merged footers show a column of another type, or one that no file has.
+    A column that only some files lack shows while it is read: the reader fills
+    it with the column's existence default, here a mark from ``ABSENT``, and the
+    mark makes the job fail.  Text and whole-number columns are marked.
     """
     check_parquet_schema(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+    marked, columns = [], []
+    for f in schema.fields:
+        mark = ABSENT.get(f.dataType.simpleString())
+        if mark is None:
+            marked.append(f)
+            columns.append(F.col(f.name))
+            continue
+        default = f"'{mark}'" if isinstance(mark, str) else f"{mark}{'L' if mark < -(1 << 31) else ''}"
+        marked.append(T.StructField(f.name, f.dataType, f.nullable, {"EXISTS_DEFAULT": default}))
+        missing = F.raise_error(F.lit(f"a file in {path} has no column {f.name}")).cast(f.dataType)
+        columns.append(F.when(F.col(f.name) == F.lit(mark), missing).otherwise(F.col(f.name)).alias(f.name))
+    return spark.read.schema(T.StructType(marked)).parquet(path).select(columns)
 
 
 def flatten_documents(docs: DataFrame) -> DataFrame:
@@ -189,6 +207,13 @@ def retention_verdicts(objects: DataFrame, as_of, days: int = 30,
     return expiry(snapshot_dates(objects, bucket, prefix), as_of, days)
 
 
+def retention_report(verdicts: DataFrame) -> DataFrame:
+    """One row: objects checked, objects expired and that nothing was deleted."""
+    return verdicts.agg(F.count("*").alias("checked"),
+                        F.count_if(F.col("verdict") == "expire").alias("expired"),
+                        F.lit(True).alias("dry_run"))
+
+
 def run_folder_dates(files: DataFrame) -> DataFrame:
     """Date of each file in a ``run_id=yyyyMMdd_HHmmss`` folder; other files get NULL."""
     day = F.regexp_extract("key", "(?:^|/)run_id=([0-9]{8})_[0-9]{6}/", 1)

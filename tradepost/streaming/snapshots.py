@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradepost.functions import text as X
-from tradepost.operators import filters, merge, profile, quality
+from tradepost.operators import dedup, filters, merge, profile, quality
 from tradepost.sources import scans, sinks
 from tradepost.schemas import LISTINGS_DETAILED, LISTINGS_RAW
 
@@ -30,24 +30,21 @@ def _stream(spark: SparkSession, source: str, schema: T.StructType, files_per_ba
     return reader.parquet(source)
 
 
-def _land(batch: DataFrame, root: str, batch_id: int, by: str) -> None:
-    """Write the batch's rows under its id; a replayed batch overwrites them."""
-    batch.write.mode("overwrite").partitionBy(by).parquet(f"{root}/landed/batch_id={batch_id}")
+def _land(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Write the batch's rows by day under its id; a replayed batch overwrites them."""
+    (batch.withColumn("day", X.day_of_run("run_id")).write.mode("overwrite")
+     .partitionBy("day").parquet(f"{root}/landed/batch_id={batch_id}"))
 
 
-def _touched(batch: DataFrame, key) -> list[str]:
-    """Distinct partition keys of one micro-batch (a handful of days or runs)."""
-    return [r[0] for r in batch.select(key.alias("k")).distinct().collect() if r[0] is not None]
+def _touched_days(batch: DataFrame) -> list[str]:
+    """Days of one micro-batch's runs: a few values, which prune the landed folders to read."""
+    return [r.day for r in batch.select(X.day_of_run("run_id").alias("day")).distinct().collect() if r.day is not None]
 
 
-def _landed(spark: SparkSession, root: str, schema: T.StructType, by: str, keys: list[str]) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
-                                          T.StructField(by, T.StringType())]) \
-        if by not in schema.fieldNames() else \
-        T.StructType([f for f in schema.fields if f.name != by]
-                     + [T.StructField("batch_id", T.LongType()), T.StructField(by, T.StringType())])
-    rows = spark.read.schema(full).parquet(f"{root}/landed")
-    return rows.filter(F.col(by).isin(keys)).drop("batch_id")
+def _landed(spark: SparkSession, root: str, schema: T.StructType, days: list[str]) -> DataFrame:
+    """All landed rows of the given days."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()), T.StructField("day", T.StringType())])
+    return spark.read.schema(full).parquet(f"{root}/landed").filter(F.col("day").isin(days)).drop("batch_id", "day")
 
 
 def incremental_snapshots(spark: SparkSession, source: str, root: str, name_glob: str | None = None,
@@ -63,12 +60,11 @@ def incremental_snapshots(spark: SparkSession, source: str, root: str, name_glob
     stream = _stream(spark, source, LISTINGS_DETAILED, files_per_batch, name_glob)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = _touched(batch, X.day_of_run("run_id"))
+        days = _touched_days(batch)
         if not days:
             return
-        _land(batch.withColumn("day", X.day_of_run("run_id")), root, batch_id, "day")
-        sightings = (_landed(spark, root, LISTINGS_DETAILED, "day", days)
-                     .drop("day").dropDuplicates(["seq"]))
+        _land(batch, root, batch_id)
+        sightings = _landed(spark, root, LISTINGS_DETAILED, days).dropDuplicates(["seq"])
         sinks.daily_table_sink(merge.daily_merge(sightings), f"{root}/daily")
         sinks.hourly_replace_sink(merge.hourly_snapshots(sightings), f"{root}/hourly")
         applied = batch.groupBy("run_id").agg(F.count("*").alias("rows")).withColumn(
@@ -92,9 +88,6 @@ def read_hourly(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root}/hourly").select("hour", *LISTINGS_DETAILED.fieldNames())
 
 
-GATE_SCHEMA = "run_id string, verdict string, rows bigint, missing_titles bigint, duplicate_urls bigint"
-
-
 def streaming_batch_gate(spark: SparkSession, source: str, root: str, name_glob: str | None = None,
                          files_per_batch: int = 1,
                          available_now: bool = True):
@@ -102,60 +95,56 @@ def streaming_batch_gate(spark: SparkSession, source: str, root: str, name_glob:
 
     A run's verdict is recomputed from all of its landed rows whenever new rows
     of it arrive, so a run spread over several micro-batches ends with the
-    verdict of its complete batch.  A published run that stops passing has its
-    snapshot emptied, also after a restart.
+    verdict of its complete batch.  Verdicts and published rows are kept under
+    the batch that made them, and a run's newest verdict decides which of its
+    snapshots counts (``read_gates``, ``read_published``).  A published run that
+    stops passing is thereby withdrawn, also after a restart.
     """
     stream = _stream(spark, source, LISTINGS_RAW, files_per_batch, name_glob)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        runs = _touched(batch, F.col("run_id"))
-        if not runs:
+        days = _touched_days(batch)
+        if not days:
             return
-        _land(batch, root, batch_id, "run_id")
-        rows = _landed(spark, root, LISTINGS_RAW, "run_id", runs)
-        norm = filters.normalize_missing(rows)
-        stats = norm.groupBy("run_id").agg(
+        _land(batch, root, batch_id)
+        rows = _landed(spark, root, LISTINGS_RAW, days).join(
+            batch.select("run_id").distinct(), ["run_id"], "left_semi")
+        stats = filters.normalize_missing(rows).groupBy("run_id").agg(
             F.count("*").alias("rows"),
             F.count_if(F.col("title").isNull()).alias("missing_titles"),
             (F.count("*") - profile.distinct_with_null("url")).alias("duplicate_urls"))
-        sinks.write_partitioned(quality.gate_rows(stats), f"{root}/gates", ["run_id"])
-        # Later steps read the verdicts just written instead of recomputing them.
-        gates = read_gates(spark, root).filter(F.col("run_id").isin(runs))
-        verdicts = {r.run_id: r.verdict for r in gates.select("run_id", "verdict").collect()}
-        passing = rows.join(gates.filter(F.col("verdict") == "pass").select("run_id"), ["run_id"], "left_semi")
-        sinks.csv_snapshot_sink(passing.select(LISTINGS_RAW.fieldNames()), f"{root}/raw")
-        _withdraw(spark, f"{root}/raw", [r for r, v in verdicts.items() if v != "pass"])
+        gates = f"{root}/gates/batch_id={batch_id}"
+        quality.gate_rows(stats).write.mode("overwrite").parquet(gates)
+        # The verdicts just written are read back instead of computed again.
+        passing = spark.read.parquet(gates).filter(F.col("verdict") == "pass").select("run_id")
+        sinks.csv_snapshot_sink(rows.join(passing, ["run_id"], "left_semi").select(LISTINGS_RAW.fieldNames()),
+                                f"{root}/raw/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _withdraw(spark: SparkSession, raw_root: str, runs: list[str]) -> None:
-    """Empty the raw snapshot of each run that no longer passes.
+GATE_SCHEMA = ("run_id string, verdict string, rows bigint, missing_titles bigint, duplicate_urls bigint, "
+               "batch_id bigint")
 
-    Dynamic partition overwrite cannot empty a partition, so the run's folder
-    in this job's raw zone is overwritten with an empty snapshot by the
-    ordinary writer; runs never published are left alone.
-    """
-    if not runs:
-        return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    schema = T.StructType([f for f in LISTINGS_RAW.fields if f.name != "run_id"])
-    for run_id in runs:
-        folder = f"{raw_root}/run_id={run_id}"
-        target = jvm.org.apache.hadoop.fs.Path(folder)
-        if target.getFileSystem(conf).exists(target):
-            spark.createDataFrame([], schema).write.mode("overwrite").options(**sinks.CSV_WRITE).csv(folder)
+
+def _newest_gates(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's newest verdict with the batch that made it."""
+    return dedup.keep_last(spark.read.schema(GATE_SCHEMA).parquet(f"{root}/gates"), ["run_id"], order="batch_id")
 
 
 def read_gates(spark: SparkSession, root: str) -> DataFrame:
-    """The verdicts a streaming gate has written."""
-    schema = T.StructType([f for f in T._parse_datatype_string(GATE_SCHEMA).fields if f.name != "run_id"]
-                          + [T.StructField("run_id", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{root}/gates").select(
-        "run_id", "verdict", "rows", "missing_titles", "duplicate_urls")
+    """The newest verdict of every run a streaming gate has seen."""
+    return _newest_gates(spark, root).drop("batch_id")
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows of the runs that pass by their newest verdict."""
+    passing = _newest_gates(spark, root).filter(F.col("verdict") == "pass").select("run_id", "batch_id")
+    schema = T.StructType(LISTINGS_RAW.fields + [T.StructField("batch_id", T.LongType())])
+    rows = scans.read_partitioned(spark, f"{root}/raw", schema, ["run_id"], fmt="csv")
+    return rows.join(passing, ["run_id", "batch_id"], "left_semi").select(LISTINGS_RAW.fieldNames())
 
 
 def raw_snapshot_stream(spark: SparkSession, source: str, root: str, name_glob: str | None = None,
