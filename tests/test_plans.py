@@ -78,6 +78,12 @@ def test_card_rules_need_no_shuffle(spark, root, job):
     assert "Exchange" not in plan_text(job(spark, os.path.join(root, "sf0.001")))
 
 
+def test_newest_pages_are_chosen_without_their_text(spark, root):
+    plan = plan_text(extraction.enrich_with_details(spark, os.path.join(root, "sf0.001")))
+    aggregates = [line for line in plan.splitlines() if "Aggregate(" in line]
+    assert aggregates and not any("html" in line for line in aggregates)
+
+
 def test_stored_results_come_from_native_plans(spark, root):
     """The plans behind the jobs that store their result before returning it."""
     base = os.path.join(root, "sf0.001")
