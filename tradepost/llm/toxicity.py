@@ -5,6 +5,10 @@ logistic model scores each sentence from its words, and a noisy-or combines
 the scores, so a document is toxic when at least one sentence is.  Training
 pushes the blame for a toxic document onto the sentences that explain it,
 which is what later locates them.
+
+Faint suspicions must not add up over the length of a text.  Sentences without
+a weighted word add nothing, and the others support each other only within a
+passage: a text is as toxic as its worst passage.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ STEPS, RATE, SPARSITY, BIAS = 300, 0.5, 1e-4, -9.0
 # A word or word beginning counts only if so many toxic documents hold it, and
 # that many times more often than others do.
 SUPPORT, LIFT = 5, 3
+# Sentences of half a passage.
+HALF = 16
 RESULT = "struct<score:double,sentences:array<struct<start:int,end:int,score:double>>>"
 
 _STOP = np.zeros(256, bool)
@@ -56,10 +62,26 @@ class Sentences:
         self.features = np.stack([whole, front], axis=1).astype(np.int32)
 
     def scores(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        """Score of each sentence, 0 without a weighted word."""
         if not len(self.first):
             return np.zeros(0)
-        each = weights[self.features].sum(axis=1, dtype=np.float64)
-        return 1 / (1 + np.exp(-np.clip(np.add.reduceat(each, self.first) + bias, -30, 30)))
+        each = np.add.reduceat(weights[self.features].sum(axis=1, dtype=np.float64), self.first)
+        return np.where(each > 0, 1 / (1 + np.exp(-np.clip(each + bias, -30, 30))), 0)
+
+
+def _worst_passage(clean: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
+    """Smallest sum of ``clean`` over a passage of sentences, for each of ``n`` texts.
+
+    Passage p of a text covers its halves p and p + 1.
+    """
+    count = np.bincount(doc, minlength=n)
+    place = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
+    halves = count // HALF + 1
+    base = np.cumsum(halves) - halves
+    half = np.bincount(base[doc] + place // HALF, clean, halves.sum())
+    before = np.append(0, half[:-1])[:len(half)]
+    before[base] = 0
+    return np.minimum.reduceat(half + before, base) if n else half
 
 
 @dataclass
@@ -72,7 +94,7 @@ class ToxicityModel:
         found = Sentences(texts)
         words, n = found.words, len(texts)
         p = found.scores(self.weights, self.bias)
-        clean = np.bincount(found.doc, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=n)
+        clean = _worst_passage(np.log1p(-np.minimum(p, 1 - 1e-12)), found.doc, n)
         bad = np.flatnonzero(p >= 0.5)
         last = np.append(found.first[1:], len(words.start)) - 1
         points = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)]) if len(bad) else None
@@ -84,7 +106,7 @@ class ToxicityModel:
             [pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(p[bad])],
             ["start", "end", "score"])
         return pa.StructArray.from_arrays(
-            [pa.array(-np.expm1(clean)), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), spans)],
+            [pa.array(np.abs(np.expm1(clean))), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), spans)],
             ["score", "sentences"])
 
 
@@ -110,6 +132,9 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     good = np.bincount(holds % (1 << BITS), toxic[holds >> BITS] == 0, 1 << BITS)
     known = (bad >= SUPPORT) & (bad * (toxic == 0).sum() > LIFT * good * (toxic == 1).sum())
     features, sentence = features[known[features]], sentence[known[features]]
+    # Sentences without a word that can get a weight add nothing here either.
+    held, sentence = np.unique(sentence, return_inverse=True)
+    doc = doc[held]
     weights, bias = np.zeros(1 << BITS), BIAS
     seen = np.full(1 << BITS, 1e-8)
     share = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum()))
