@@ -47,13 +47,19 @@ def _share(wanted: np.ndarray, there: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """BM25 impacts of items, each scaled so that the item's own text scores 1."""
+    """BM25 impacts of items, each scaled so that the item's own text scores 1.
+
+    Items of the same text are one item here; ``ids`` lists the ids of each.
+    """
 
     def __init__(self, ids: list[int], texts: list[str]):
+        same: dict[str, list[int]] = {}
+        for number, text in zip(ids, texts):
+            same.setdefault(text, []).append(number)
+        texts, self.ids = list(same), list(same.values())
         words = Words(pa.array(texts, pa.string()), bare=True)
-        self.ids = np.array(ids, np.int64)
         self.half = max(HALF, int(words.counts.max(initial=0)))
-        n, length = len(ids), np.maximum(words.counts, 1)
+        n, length = len(texts), np.maximum(words.counts, 1)
         self.terms, term = np.unique(words.hash, return_inverse=True)
         pairs, tf = np.unique(term * n + words.doc, return_counts=True) if n else (term, term)
         term, item = pairs // max(n, 1), pairs % max(n, 1)
@@ -61,23 +67,30 @@ class ItemIndex:
         idf = np.log1p((n - df + 0.5) / (df + 0.5))
         impact = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[item] * n / max(1, length.sum())))
         impact /= np.bincount(item, impact, n)[item]
-        # Postings by term; a term in many items is common and opens no block.
-        self.item, self.impact, self.at = item, impact, np.searchsorted(term, np.arange(len(self.terms) + 1))
-        common = df > max(3, n // 10)
+        # Postings by term.  Candidates are fetched by open postings alone: those
+        # of terms that few items hold, and of each item's rarest terms until the
+        # others cannot reach the threshold without them.
+        every = np.arange(len(self.terms) + 1)
+        self.item, self.impact, self.at = item, impact, np.searchsorted(term, every)
+        order = np.lexsort((df[term], item))
+        ahead = np.cumsum(impact[order]) - impact[order]
+        opens = df[term] <= max(3, n // 10)
+        opens[order] |= 1 - (ahead - ahead[np.searchsorted(item[order], item[order])]) >= THRESHOLD - 1e-6
+        self.open_item, self.open_impact = item[opens], impact[opens]
+        self.open_at = np.searchsorted(term[opens], every)
         self.block_of = np.arange(n) * BLOCKS // max(n, 1)
         block = self.block_of[item]
-        self.common = np.bincount(item, np.where(common[term], impact, 0), n)
+        self.common = np.bincount(item, np.where(opens, 0, impact), n)
         self.rest = np.zeros(BLOCKS)
         np.maximum.at(self.rest, self.block_of, self.common)
-        rare = ~common[term]
-        keys, where = np.unique(term[rare] * BLOCKS + block[rare], return_inverse=True)
+        keys, where = np.unique(term[opens] * BLOCKS + block[opens], return_inverse=True)
         self.block_max = np.zeros(len(keys))
-        np.maximum.at(self.block_max, where, impact[rare])
+        np.maximum.at(self.block_max, where, self.open_impact)
         self.block = keys % BLOCKS
-        self.block_at = np.searchsorted(keys // BLOCKS, np.arange(len(self.terms) + 1))
+        self.block_at = np.searchsorted(keys // BLOCKS, every)
         # A small table of term hashes spares most words the search.
         self.hint = np.zeros(1 << 20, bool)
-        self.hint[self.terms[~common] & np.uint64((1 << 20) - 1)] = True
+        self.hint[self.terms[np.diff(self.open_at) > 0] & np.uint64((1 << 20) - 1)] = True
         self.parts = []
         for text in texts:
             question, answer = (Words(pa.array([x]), bare=True).hash for x in _split(text))
@@ -112,16 +125,16 @@ class ItemIndex:
         bound = np.bincount(each, self.block_max[posting], (base[-1] + halves[-1]) * BLOCKS).reshape(-1, BLOCKS)
         bound[:-1] += bound[1:]
         alive = bound + self.rest >= THRESHOLD
-        # Within the blocks left, bound each item by the passage's own rare terms.
+        # Within the blocks left, bound each item by the passage's own open postings.
         some = alive.any(axis=1)
         own, term = np.concatenate([own, own - 1]), np.tile(term, 2)
         own, term = own[some[own]], term[some[own]]
-        which, posting = self._expand(self.at, term)
-        left = alive[own[which], self.block_of[self.item[posting]]]
-        pairs = np.unique(own[which][left] * len(self.item) + posting[left])
-        found, back = np.unique(pairs // len(self.item) * len(self.ids) + self.item[pairs % len(self.item)],
-                                return_inverse=True)
-        bound = np.bincount(back, self.impact[pairs % len(self.item)], len(found)) + self.common[found % len(self.ids)]
+        which, posting = self._expand(self.open_at, term)
+        left = alive[own[which], self.block_of[self.open_item[posting]]]
+        pairs = np.unique(own[which][left] * len(self.open_item) + posting[left])
+        passage, posting = np.divmod(pairs, len(self.open_item))
+        found, back = np.unique(passage * len(self.ids) + self.open_item[posting], return_inverse=True)
+        bound = np.bincount(back, self.open_impact[posting], len(found)) + self.common[found % len(self.ids)]
         found = found[bound >= THRESHOLD]
         passages = found // len(self.ids)
         seen = set()
@@ -179,9 +192,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def search(index) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches, "text"):
-                found = list(index.value.search(Words(batch.column("text"), bare=True)))
+                found = [(doc, number, *rest)
+                         for doc, item, *rest in index.value.search(Words(batch.column("text"), bare=True))
+                         for number in index.value.ids[item]]
                 ids = batch.column("doc_id").take(pa.array([f[0] for f in found], pa.int64()))
-                items = pa.array([int(index.value.ids[f[1]]) for f in found], pa.int64())
+                items = pa.array([f[1] for f in found], pa.int64())
                 rest = [pa.array([f[k] for f in found], pa.float64()) for k in (2, 3, 4)]
                 yield pa.RecordBatch.from_arrays(
                     [ids, items, *rest], ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
