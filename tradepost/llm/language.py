@@ -3,7 +3,8 @@
 Each word is described by its form, its beginnings and endings and the letter
 groups in it; learned transitions say how rarely a text changes its language.
 Forward-backward gives every word's probability for each language, so texts
-that switch languages come apart into their parts.
+that switch languages come apart into their parts.  Long words, and so texts
+written without spaces, are read in short pieces that count as words.
 
 Chains are cut into blocks of ``SPAN`` words.  The blocks of a batch advance
 together, and products of transition matrices carry the exact state across
@@ -26,12 +27,33 @@ from tradepost.session import ship_package
 BITS = 18
 SPAN = 64
 GROUPS = 5
+# Words of more bytes are cut into pieces of about so many; the features of a
+# word see all of its bytes up to that length.
+LONG, PIECE = 12, 8
 # Documents of a language that the model is fitted on at most.
 SAMPLE = 300
 STEPS, RATE, DECAY = 15, 0.3, 1e-5
 RESULT = "struct<lang:string,score:double,parts:array<struct<lang:string,start:int,end:int>>>"
 
 
+def pieces(texts: pa.Array) -> Words:
+    """The words of the texts, long ones cut between letters into even pieces."""
+    words = Words(texts, bare=True)
+    size = words.end - words.start
+    parts = np.where(size > LONG, -(-size // PIECE), 1)
+    word = np.repeat(np.arange(len(size)), parts)
+    place = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
+    start, end = words.start[word] + place * size[word] // parts[word], words.end[word]
+    for _ in range(3):
+        start += (place > 0) & (words.data[start] & 0xC0 == 0x80)
+    inner = np.flatnonzero(place)
+    end[inner - 1] = start[inner]
+    words.start, words.end, words.doc = start, end, words.doc[word]
+    words.counts = np.bincount(words.doc, minlength=len(texts))
+    words.first = np.cumsum(words.counts) - words.counts
+    return words
+
+
 def features(words: Words) -> np.ndarray:
     """Feature numbers of every word; number 0 stands for "none"."""
     start, end = words.start, words.end
@@ -109,7 +131,7 @@ class LanguageModel:
 
     def label(self, texts: pa.Array) -> pa.Array:
         """Main language, its share and the one-language parts of each text."""
-        words, n = Words(texts, bare=True), len(texts)
+        words, n = pieces(texts), len(texts)
         if not self.languages or not len(words.start):
             share, main = np.zeros(n), np.full(n, -1)
             cut, lang = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -142,7 +164,7 @@ def fit(texts: pa.Array, langs: list[str], seed: int = 7) -> LanguageModel:
     texts, four to a chain, so that transitions are learned from switches too.
     """
     languages = sorted(set(langs))
-    words = Words(texts, bare=True)
+    words = pieces(texts)
     model = LanguageModel(languages, np.zeros((1 << BITS, len(languages)), np.float32),
                           np.eye(len(languages)) * 2)
     filled = np.flatnonzero(words.counts)
