@@ -30,6 +30,18 @@ def test_longest_site_rule_then_patterns(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_rules_without_ascii_words_apply(spark):
+    rules = (url_filter.site_rules(spark, [("пример.рф/", "block"), ("com/", "allow")])
+             .unionByName(url_filter.pattern_rules(spark, [("long", r"^.{40}", [], "block"),
+                                                           ("casino", "казино", ["казино"], "block")])))
+    want = {"http://www.пример.рф/": ("пример.рф/", "block"), "http://казино.рф/": (None, "block"),
+            f"http://a.net/{'x' * 40}": (None, "block"), f"http://a.com/{'x' * 40}": ("com/", "allow"),
+            "http://a.net/": (None, "allow"), None: (None, "allow")}
+    pages = spark.createDataFrame([(u,) for u in want], "url string")
+    rows = url_filter.judge_urls(pages, rules).collect()
+    assert len(rows) == len(want) and {r.url: (r.rule, r.verdict) for r in rows} == want
+
+
 def test_top_products_match_a_full_search(spark):
     rng = random.Random(1)
     vectors = {k: [rng.randint(-900, 900) for _ in range(40)] for k in range(300)}

@@ -3,7 +3,8 @@
 A rule is a regular expression over host and path together with the literal
 words it cannot match without.  The rule is filed under the one of them that
 the fewest URLs hold.  A URL's own words fetch the rules filed under them, and
-only those rules run their expression.
+only those rules run their expression.  Rules without such a word run on every
+different host and path.
 """
 
 from __future__ import annotations
@@ -49,7 +50,8 @@ def pattern_rules(spark: SparkSession, rules: list[tuple[str, str, list[str], st
     """Rules of name, regular expression, needed words and verdict.
 
     The words are whole runs of letters and digits, in lower case, without
-    which the expression cannot match.
+    which the expression cannot match.  Words with other than ASCII letters and
+    digits are ignored; a rule without any other is tried on every URL.
     """
     return spark.createDataFrame([(*rule, False) for rule in rules], RULES)
 
@@ -65,18 +67,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     Every different host and path is judged once.  Rules are joined on words,
     so the planner sends a short list to all tasks and shuffles a long one.
+    Rules without a usable word go to all tasks.
     """
     added = ["host", "path", "rule", "verdict"]
     pages = (pages.drop(*added).withColumn("host", url_host(F.col("url")))
              .withColumn("path", url_path(F.col("url"))))
     places = pages.select("host", "path").distinct()
     tokens = places.select("host", "path", F.explode(_words(F.concat("host", "path"))).alias("word"))
+    rules = rules.withColumn("words", F.expr("filter(words, w -> w rlike '^[a-z0-9]+$')"))
     wanted = rules.select("rule", "pattern", "verdict", "site", F.explode("words").alias("word"))
     counts = (tokens.join(wanted.select("word").distinct(), "word", "left_semi")
               .groupBy("word").agg(F.count("*").alias("n")))
     index = (wanted.join(counts, "word").groupBy("rule", "pattern", "verdict", "site")
              .agg(F.min(F.struct("n", "word"))["word"].alias("word")))
-    fitting = tokens.join(index, "word").where(F.expr("concat(host, path) rlike pattern"))
+    fits = F.expr("concat(host, path) rlike pattern")
+    fitting = tokens.join(index, "word").where(fits).drop("word")
+    wordless = rules.where("words is null or size(words) = 0").drop("words")
+    if not wordless.isEmpty():
+        named = places.where("host != '' or path != ''")
+        fitting = fitting.unionByName(named.join(F.broadcast(wordless), fits))
     best = fitting.groupBy("host", "path").agg(
         F.min(F.struct((~F.col("site")).alias("last"), (-F.length("rule")).alias("size"), "rule", "verdict"))
         .alias("best"))
