@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradepost.catalog import table_path
-from tradepost.llm import (bpe, decontamination, language, near_duplicates, packing, secrets, toxicity, url_filter,
-                           vector_search)
+from tradepost.llm import (bpe, byte_bpe, decontamination, language, near_duplicates, packing, secrets, toxicity,
+                           url_filter, vector_search)
 
 # Site rules of the crawl, most general first.
 SITE_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -85,6 +85,16 @@ def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(bpe.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
 
 
+def tokenize_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's byte-level token ids, and digest of the bytes they stand for."""
+    tokenizer = byte_bpe.tokenizer_path()
+    encoded = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+
+
 def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain an item of the benchmark, with the item."""
     return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

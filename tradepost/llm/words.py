@@ -2,7 +2,8 @@
 
 The operators that look at every word of a large corpus read Arrow batches and
 work on whole arrays: a word is a pair of byte positions and a 64-bit hash,
-never a Python string.  Upper-case ASCII letters are read as lower case.
+never a Python string.  Upper-case ASCII letters are read as lower case, unless
+asked otherwise.
 """
 
 from __future__ import annotations
@@ -83,10 +84,10 @@ class Words:
     of a word's text in the array, ``counts`` the number of words by text.
     """
 
-    def __init__(self, texts: pa.Array, bare: bool = False):
+    def __init__(self, texts: pa.Array, bare: bool = False, lower: bool = True):
         """``bare`` drops punctuation around words, and words of nothing else."""
         raw, self.offsets = text_bytes(texts)
-        self.data = _LOWER[raw]
+        self.data = _LOWER[raw] if lower else raw
         n = len(self.data)
         inside = ~_SPACE[self.data]
         first, last = inside.copy(), inside.copy()
