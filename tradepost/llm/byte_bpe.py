@@ -72,11 +72,15 @@ class Merges:
         self.ranks = read_ranks(path)
         if max(self.ranks.values()) >= 0xD7FF:
             raise ValueError(f"{path} has more tokens than there are characters for them")
-        self.longest = max(map(len, self.ranks))
+        longest: dict[bytes, int] = {}
+        for piece in self.ranks:
+            longest[piece[:3]] = max(len(piece), longest.get(piece[:3], 0))
         self.rules = literal_map({piece: {"rank": rank, "halves": "".join(map(self._sign, self._halves(piece, rank))),
                                           "whole": self._sign(piece)}
                                   for piece, rank in self.ranks.items() if len(piece) > 1},
                                  "struct<rank:int,halves:string,whole:string>")
+        # Length of the longest token that begins with certain three bytes.
+        self.longest = literal_map(longest, "int")
 
     def _sign(self, piece: bytes) -> str:
         return chr(self.ranks[piece] + 1)
@@ -91,12 +95,20 @@ class Merges:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def fold(self, word: Column, rules: Column) -> Column:
-        """Token ids of a word; ``rules`` is the literal of that name."""
+    def using(self, column: Callable[[Column, Column], Column]) -> Column:
+        """A column made from the literals, which stand in the query once."""
+        return _with(self.rules, lambda rules: _with(self.longest, lambda longest: column(rules, longest)))
+
+    def fold(self, word: Column, rules: Column, longest: Column) -> Column:
+        """Token ids of a word; the other arguments are the literals of these names."""
         data, size = word.cast("binary"), F.octet_length(word)
-        spans = F.flatten(F.transform(F.sequence(F.lit(1), size), lambda at: F.transform(
-            F.sequence(F.lit(2), F.greatest(F.lit(2), F.least(size - at + 1, F.lit(self.longest)))),
-            lambda length: lookup(rules, F.substring(data, at, length)))))
+
+        def tokens_at(at: Column) -> Column:
+            most = F.least(size - at + 1, F.coalesce(lookup(longest, F.substring(data, at, 3)), F.lit(2)))
+            return F.transform(F.sequence(F.lit(2), F.greatest(F.lit(2), most)),
+                               lambda length: lookup(rules, F.substring(data, at, length)))
+
+        spans = F.flatten(F.transform(F.sequence(F.lit(1), size), tokens_at))
         single = F.translate(F.decode(data, "ISO-8859-1"), "".join(map(chr, range(256))),
                              "".join(self._sign(bytes([k])) for k in range(256)))
         merged = F.aggregate(F.sort_array(F.array_compact(spans)), single,
@@ -135,10 +147,11 @@ def encode(docs: DataFrame, tokenizer: str, column: str = "ids") -> DataFrame:
     """
     merges = Merges(tokenizer)
     known = frequent_words(docs, LEXICON).select(
-        "word", _with(merges.rules, lambda rules: merges.fold(F.col("word"), rules)).alias("ids")).collect()
+        "word", merges.using(lambda *literals: merges.fold(F.col("word"), *literals)).alias("ids")).collect()
     lexicon = literal_map({row.word.encode(): row.ids for row in known}, "array<int>")
-    return docs.withColumn(column, _with(merges.rules, lambda rules: _with(lexicon, lambda ids: F.flatten(F.transform(
-        words(F.col("text")), lambda word: F.coalesce(lookup(ids, word.cast("binary")), merges.fold(word, rules)))))))
+    return docs.withColumn(column, _with(lexicon, lambda known_ids: merges.using(lambda *literals: F.flatten(F.transform(
+        words(F.col("text")),
+        lambda word: F.coalesce(lookup(known_ids, word.cast("binary")), merges.fold(word, *literals)))))))
 
 
 def decode(ids: Column, tokenizer: str) -> Column:
