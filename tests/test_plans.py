@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tradepost.catalog import read_table
-from tradepost.jobs import AS_OF, cleaning, extraction, merges, profiles, storage
+from tradepost.jobs import AS_OF, cleaning, extraction, merges, profiles, storage, warehouse
 from tradepost.operators import clean, merge, quality
 from tradepost.sources import scans
 
@@ -14,12 +14,13 @@ PAGE_JOBS = {"listing_links", "canonical_url", "card_title_image", "card_price_t
              "listing_records", "detail_condition", "detail_description", "enrich_with_details",
              "detailed_listing_records"}
 WRITING_JOBS = {"csv_snapshot_sink", "processed_sink", "json_records_sink", "json_document_sink",
-                "keyword_partitioned_sink", "retention_sweep", "run_summary", "warehouse_upsert"}
+                "keyword_partitioned_sink", "retention_sweep", "retention_delete", "warehouse_refresh", "warehouse_reconcile",
+               "listing_versions", "run_summary", "warehouse_upsert"}
 
 
 def jobs():
     found = []
-    for module in (cleaning, extraction, merges, profiles, storage):
+    for module in (cleaning, extraction, merges, profiles, storage, warehouse):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_") \
@@ -102,3 +103,10 @@ def test_window_check_sees_a_global_window(spark):
     keyed_window = spark.range(5).withColumn("r", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
     assert unpartitioned_windows(plan_text(global_window))
     assert not unpartitioned_windows(plan_text(keyed_window))
+
+
+def test_prices_are_ranked_by_counts_not_by_rows(spark, root):
+    """Windows see one row per price or price range of a model, never its listings."""
+    plan = plan_text(warehouse.price_position(spark, os.path.join(root, "sf0.001")))
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    assert windows and all("_n#" in line or "_size#" in line for line in windows)

@@ -92,19 +92,26 @@ def title_letters() -> dict[str, str]:
     return {a: a.title() for a in letters if a.title() != a.upper()}
 
 
-def title_case(c: Column | str) -> Column:
-    """Python-style title case: a cased letter after an uncased one starts a word."""
+def title_letter(letter: Column) -> Column:
+    """One letter in title case."""
     special = title_letters()
     table = F.map_from_arrays(F.lit(list(special)), F.lit(list(special.values())))
+    return F.when(letter.isin(list(special)), F.element_at(table, letter)).otherwise(F.upper(letter))
 
-    def capital(letter):
-        return F.when(letter.isin(list(special)), F.element_at(table, letter)).otherwise(F.upper(letter))
+
+def title_case(c: Column | str) -> Column:
+    """Python-style title case: a cased letter after an uncased one starts a word."""
     pieces = F.split(col_of(c), f"(?<![{CASED}])(?=[{CASED}])", -1)
-    cased = F.transform(pieces, lambda p: F.concat(capital(F.substring(p, 1, 1)),
-                                                   F.lower(F.substring(p, 2, 1 << 30))))
+    cased = F.transform(pieces, capitalized)
     return F.array_join(cased, "")
 
 
+def capitalized(c: Column | str) -> Column:
+    """The text with its first character in title case and all others in lower case."""
+    c = col_of(c)
+    return F.concat(title_letter(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
+
+
 def titlecase_location(c: Column | str) -> Column:
     """Trimmed, title-cased location text."""
     return title_case(strip_ws(c))
@@ -182,7 +189,7 @@ def coerce_timestamp(c: Column | str) -> Column:
     return F.when(shaped & (F.substring(c, 18, 2) < "60"), ts)
 
 
-def days_since(ts: Column | str, as_of: dt.datetime) -> Column:
+def days_since(ts: Column | str, as_of: dt.datetime | Column) -> Column:
     """Whole days from ``ts`` to ``as_of``, floored (negative in the future).
 
     Computed on the naive clock, independent of the session time zone: the
@@ -190,8 +197,9 @@ def days_since(ts: Column | str, as_of: dt.datetime) -> Column:
     ``as_of`` is in its own.
     """
     t = col_of(ts)
-    days = F.datediff(F.lit(as_of.date()), t.cast("date"))
-    later_in_day = naive_format(t, "HH:mm:ss.SSSSSS") > F.lit(as_of.strftime("%H:%M:%S.%f"))
+    now = as_of if isinstance(as_of, Column) else timestamp_literal(as_of)
+    days = F.datediff(now.cast("date"), t.cast("date"))
+    later_in_day = naive_format(t, "HH:mm:ss.SSSSSS") > naive_format(now, "HH:mm:ss.SSSSSS")
     return (days - F.when(later_in_day, 1).otherwise(0)).cast("int")
 
 

@@ -22,7 +22,7 @@ LOW_QUANTILE = 0.01
 HIGH_QUANTILE = 0.99
 
 
-def with_features(df: DataFrame, as_of: dt.datetime) -> DataFrame:
+def with_features(df: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     """Typed and derived columns of a normalised, filled listing frame."""
     title_clean = X.normalize_title("title")
     price_numeric = X.parse_price("price")

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradepost.functions import text as X
-from tradepost.operators import clean, dedup, extract, filters, merge, profile, quality
+from tradepost.operators import clean, dedup, extract, filters, merge, profile, quality, warehouse as table
 from tradepost.schemas import CLEAN_COLUMNS, LISTINGS_RAW, PRODUCT_COLUMNS, WAREHOUSE
 from tradepost.session import shared_root
-from tradepost.sources import scans, sinks
+from tradepost.sources import scans, sinks, store
 
 
 def _stamp(as_of: dt.datetime) -> str:
@@ -59,6 +59,29 @@ def load_warehouse(spark: SparkSession, warehouse: DataFrame | None, incoming: D
     return spark.read.parquet(f"{root}/warehouse")
 
 
+def warehouse_refresh(spark: SparkSession, warehouse: DataFrame, root: str, as_of: dt.datetime) -> DataFrame:
+    """A new version of the warehouse table with up-to-date derived columns.
+
+    ``reports/warehouse_refresh`` counts the rows that changed, by column.
+    """
+    table.warehouse_refresh(warehouse, as_of).write.mode("overwrite").parquet(f"{root}/warehouse")
+    refreshed = spark.read.parquet(f"{root}/warehouse")
+    _write_report(table.refresh_report(warehouse, refreshed), f"{root}/reports/warehouse_refresh")
+    return refreshed
+
+
+def warehouse_reconcile(spark: SparkSession, raw: DataFrame, warehouse: DataFrame, root: str) -> DataFrame:
+    """The warehouse table held against what all raw runs should have left in it.
+
+    ``reports/warehouse_reconcile`` counts the listings by status.
+    """
+    found = table.warehouse_reconcile(table.warehouse_rebuild(raw), warehouse)
+    found.write.mode("overwrite").parquet(f"{root}/reconciled")
+    stored = spark.read.parquet(f"{root}/reconciled")
+    _write_report(stored.groupBy("status").agg(F.count("*").alias("listings")), f"{root}/reports/warehouse_reconcile")
+    return stored
+
+
 def full_etl(spark: SparkSession, pages: DataFrame, search_runs: DataFrame,
              warehouse: DataFrame, root: str, as_of: dt.datetime) -> DataFrame:
     """Stored search pages to a verified clean listing table.
@@ -108,6 +131,34 @@ def tracked_snapshots(spark: SparkSession, detailed: DataFrame, root: str) -> Da
         "day", *detailed.columns)
 
 
+def _first_across_keywords(rows: DataFrame, order: list[str]) -> DataFrame:
+    """The first row per URL of each run in the given order; the result is kept in the shared folder."""
+    shared_root(rows.sparkSession)
+    kept = dedup.keep_first(rows.withColumn("_k", F.struct(*order)), ["run_id", "url"], order="_k")
+    return kept.drop("_k", "keyword_rank").checkpoint(eager=True)
+
+
+def _in_keyword_order(listings: DataFrame, advanced: DataFrame) -> DataFrame:
+    """Rows of known searches with the rank of their keyword in the run."""
+    ranks = advanced.groupBy("run_id", "keyword").agg(F.min("keyword_rank").alias("keyword_rank"))
+    return listings.join(ranks, ["run_id", "keyword"], "inner").select(*listings.columns, "keyword_rank")
+
+
+def _publish_runs(advanced: DataFrame, rows: DataFrame, kept: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Gate every run on its kept rows and store those of passing runs; returns them and the verdicts.
+
+    ``rows`` are those before repeats across keywords went, for the yields.
+    """
+    gates = quality.batch_gate(advanced, kept).checkpoint(eager=True)
+    passing = kept.join(gates.filter(F.col("verdict") == "pass").select("run_id"), ["run_id"], "left_semi").select(
+        kept.columns)
+    profile.keyword_yield(advanced, rows).write.mode("overwrite").parquet(f"{root}/reports/keyword_yield")
+    gates.write.mode("overwrite").parquet(f"{root}/reports/gates")
+    sinks.csv_snapshot_sink(passing, f"{root}/raw")
+    sinks.keyword_partitioned_sink(passing, f"{root}/by_keyword")
+    return passing.withColumn("keyword_slug", X.keyword_slug("keyword")), gates
+
+
 def multi_keyword_ingest(spark: SparkSession, listings: DataFrame, search_runs: DataFrame,
                          root: str, as_of: dt.datetime, retention_days: int = 30,
                          source: str | None = None) -> DataFrame:
@@ -119,23 +170,10 @@ def multi_keyword_ingest(spark: SparkSession, listings: DataFrame, search_runs:
     per keyword slug and run.  Yields, the run report and the retention sweep
     of the raw zone are written under ``reports/``.
     """
-    shared_root(spark)
     advanced = search_runs.filter(F.col("flow") == "advanced")
     rows = listings.join(advanced.select("run_id").distinct(), ["run_id"], "left_semi")
-    ranks = advanced.groupBy("run_id", "keyword").agg(F.min("keyword_rank").alias("keyword_rank"))
-    ordered = rows.join(ranks, ["run_id", "keyword"], "inner").withColumn(
-        "_k", F.struct("keyword_rank", "seq"))
-    kept = dedup.keep_first(ordered.select(*listings.columns, "_k"), ["run_id", "url"], order="_k")
-    # The deduplicated rows feed the gate and three outputs: computed once and
-    # kept in the shared checkpoint folder.
-    kept = kept.select(listings.columns).checkpoint(eager=True)
-    gates = quality.batch_gate(advanced, kept).checkpoint(eager=True)
-    passing = kept.join(gates.filter(F.col("verdict") == "pass").select("run_id"), ["run_id"], "left_semi")
-    published = passing.select(*listings.columns, X.keyword_slug("keyword").alias("keyword_slug"))
-    profile.keyword_yield(advanced, rows).write.mode("overwrite").parquet(f"{root}/reports/keyword_yield")
-    gates.write.mode("overwrite").parquet(f"{root}/reports/gates")
-    sinks.csv_snapshot_sink(published.select(listings.columns), f"{root}/raw")
-    sinks.keyword_partitioned_sink(published.select(listings.columns), f"{root}/by_keyword")
+    kept = _first_across_keywords(_in_keyword_order(rows, advanced), ["keyword_rank", "seq"]).select(listings.columns)
+    published, gates = _publish_runs(advanced, rows, kept, root)
     passed = F.col("verdict") == "pass"
     summary = (quality.run_summary(advanced, rows).join(gates.select("run_id", "verdict"), ["run_id"], "left")
                .withColumns({
@@ -149,6 +187,60 @@ def multi_keyword_ingest(spark: SparkSession, listings: DataFrame, search_runs:
     return published
 
 
+def multi_keyword_page_ingest(spark: SparkSession, pages: DataFrame, search_runs: DataFrame, root: str) -> DataFrame:
+    """The multi-keyword flow from stored search pages.
+
+    Pages of advanced-flow runs are read with the advanced card profile.  A
+    listing that several keywords of a run find stays with the first of them,
+    in the order of keyword, page and place on the page.  Runs are gated and
+    published as in ``multi_keyword_ingest``; ``reports/keyword_yield`` counts
+    each keyword's records before repeats across keywords go.
+    """
+    shared_root(spark)
+    advanced = search_runs.filter(F.col("flow") == "advanced")
+    own = pages.join(advanced.select("run_id").distinct(), ["run_id"], "left_semi")
+    # The records feed the yields and the published rows: the pages are read once.
+    records = extract.listing_records(own, search_runs, extract.ADVANCED, carried=("keyword_rank", "page_no")).checkpoint()
+    kept = _first_across_keywords(records, ["keyword_rank", "page_no", "page_id", "pos"]).drop("page_no")
+    return _publish_runs(advanced, records, kept, root)[0]
+
+
+def multi_keyword_run_report(spark: SparkSession, listings: DataFrame, search_runs: DataFrame, root: str) -> DataFrame:
+    """One row per multi-keyword run: its yields, its verdict and where its rows were written.
+
+    Passing runs are stored as ``raw/marketplace_raw_<run>.csv`` and one
+    ``by_keyword/<slug>_<run>.csv`` for each keyword with rows of its own.  The
+    report, stored in ``reports/multi_keyword``, names the files found there
+    afterwards, relative to ``root``.
+    """
+    advanced = search_runs.filter(F.col("flow") == "advanced")
+    rows = listings.join(advanced.select("run_id").distinct(), ["run_id"], "left_semi")
+    kept = _first_across_keywords(_in_keyword_order(rows, advanced), ["keyword_rank", "seq"]).select(listings.columns)
+    gates = quality.batch_gate(advanced, kept).select("run_id", "verdict", "rows").checkpoint(eager=True)
+    passing = kept.join(gates.where("verdict = 'pass'").select("run_id"), ["run_id"], "left_semi").select(kept.columns)
+    sinks.named_csv_sink(passing, f"{root}/raw", F.concat(F.lit("marketplace_raw_"), "run_id", F.lit(".csv")))
+    sinks.named_csv_sink(passing, f"{root}/by_keyword",
+                         F.concat(X.keyword_slug("keyword"), F.lit("_"), "run_id", F.lit(".csv")))
+
+    def written(zone: str) -> DataFrame:
+        """Name of each stored output with its run."""
+        name = F.substring_index("key", "/", 1)
+        files = scans.file_manifest(spark, f"{root}/{zone}").select(name.alias("name")).distinct()
+        return files.select(F.regexp_extract("name", r"(?s)_([0-9]{8}_[0-9]{6})\.csv$", 1).alias("run_id"),
+                            F.concat(F.lit(f"{zone}/"), "name").alias("location"))
+
+    found = rows.groupBy("run_id", "keyword").agg(F.count("*").alias("n"))
+    items = (advanced.select("run_id", "keyword").distinct().join(found, ["run_id", "keyword"], "left").groupBy("run_id")
+             .agg(F.map_from_entries(F.collect_list(F.struct("keyword", F.coalesce("n", F.lit(0))))).alias("keyword_items")))
+    raw = written("raw").groupBy("run_id").agg(F.min("location").alias("raw_location"))
+    keywords = written("by_keyword").groupBy("run_id").agg(F.sort_array(F.collect_set("location")).alias("keyword_locations"))
+    report = (items.join(gates, "run_id").join(raw, "run_id", "left").join(keywords, "run_id", "left").select(
+        "run_id", "keyword_items", F.col("rows").alias("unique_items"), "verdict", "raw_location",
+        F.coalesce("keyword_locations", F.array().cast("array<string>")).alias("keyword_locations")))
+    report.write.mode("overwrite").parquet(f"{root}/reports/multi_keyword")
+    return spark.read.parquet(f"{root}/reports/multi_keyword")
+
+
 def basic_ingest(spark: SparkSession, pages: DataFrame, search_runs: DataFrame, root: str) -> DataFrame:
     """Basic-profile records from search pages, stored per run and summarised.
 
@@ -199,6 +291,30 @@ def retention_sweep(spark: SparkSession, objects: DataFrame, root: str, as_of: d
     return verdicts
 
 
+def retention_delete(spark: SparkSession, objects: DataFrame, root: str, as_of: dt.datetime, days: int = 30,
+                     dry_run: bool = True) -> DataFrame:
+    """Delete expired raw snapshots from a store that this run makes of ``objects``.
+
+    Returns every object with whether it was marked ``expired`` and is still
+    ``present``.  A dry run only counts what it would delete.
+    ``reports/retention_delete`` counts the expired objects by outcome, and
+    ``reports/retention_failures`` lists those that could not be deleted.
+    """
+    shared_root(spark)
+    stored = store.OwnStore(spark, objects)
+    verdicts = scans.retention_verdicts(objects, as_of, days).where("verdict = 'expire'").select("key")
+    marked = objects.select("bucket", "key").join(verdicts.withColumn("bucket", F.lit(scans.RAW_BUCKET)), ["bucket", "key"],
+                                                  "left_semi")
+    swept = stored.delete(marked, dry_run)
+    _write_report(swept.groupBy("outcome").agg(F.count("*").alias("objects")).withColumn("dry_run", F.lit(dry_run)),
+                  f"{root}/reports/retention_delete")
+    _write_report(swept.where("outcome = 'failed'"), f"{root}/reports/retention_failures")
+    left = stored.present(objects)
+    return (left.join(swept.select("bucket", "key", F.lit(True).alias("expired")), ["bucket", "key"], "left")
+            .select("key", "bucket", F.coalesce("expired", F.lit(False)).alias("expired"),
+                    (F.col("outcome") == "present").alias("present")))
+
+
 def run_summary(spark: SparkSession, search_runs: DataFrame, listings: DataFrame, root: str,
                 source: str) -> DataFrame:
     """The summary of each scrape run, stored with where its rows came from and where it went."""

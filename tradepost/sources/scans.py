@@ -183,7 +183,11 @@ def latest_snapshot_scan(spark: SparkSession, folder: str, prefix: str, fmt: str
     return reader.format(fmt).load(f"{folder.rstrip('/')}/{newest}")
 
 
-def snapshot_dates(objects: DataFrame, bucket: str = "marketplace-data", prefix: str = "raw/") -> DataFrame:
+# Where the listing flows keep their raw snapshots.
+RAW_BUCKET = "marketplace-data"
+
+
+def snapshot_dates(objects: DataFrame, bucket: str = RAW_BUCKET, prefix: str = "raw/") -> DataFrame:
     """Date encoded in each raw snapshot's name; unparsable names give NULL."""
     return (objects.filter((F.col("bucket") == bucket) & F.col("key").startswith(prefix))
             .select("key", X.snapshot_file_date("key").alias("file_date")))
@@ -199,7 +203,7 @@ def expiry(dated: DataFrame, as_of, days: int = 30) -> DataFrame:
 
 
 def retention_verdicts(objects: DataFrame, as_of, days: int = 30,
-                       bucket: str = "marketplace-data", prefix: str = "raw/") -> DataFrame:
+                       bucket: str = RAW_BUCKET, prefix: str = "raw/") -> DataFrame:
     """Keep or expire each raw snapshot by the date in its name.
 
     Only objects under ``prefix`` are considered; names without a date are kept.

@@ -7,7 +7,9 @@ own folder and a retried task or job never doubles rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradepost.functions import text as X
@@ -41,6 +43,35 @@ def csv_snapshot_sink(listings: DataFrame, path: str, by: str = "run_id") -> Non
     write_partitioned(listings, path, [by], fmt="csv", options=CSV_WRITE)
 
 
+def named_csv_sink(rows: DataFrame, path: str, name: Column) -> None:
+    """Headed CSV outputs directly under ``path``, each under the name that its rows give.
+
+    Spark names the folders of a partitioned write itself, so the rows are
+    written to a staging folder and tasks then move each output to its place.
+    An output is a folder of part files, which Spark reads like a file.  One that
+    a repeated task has moved before is left alone.
+    """
+    staged = f"{path}-staged-{uuid.uuid4().hex[:12]}"
+    named = rows.withColumn("_output", F.base64(F.encode(name, "UTF-8")))
+    # Letters, digits and two marks only: the folder's name is the same everywhere.
+    named = named.withColumn("_output", F.translate("_output", "+/=", "-_"))
+    write_partitioned(named, staged, ["_output"], fmt="csv", options=CSV_WRITE)
+    names = named.select("_output", name.alias("name")).distinct()
+
+    def move(batches):
+        from pyarrow import fs
+        files, source = fs.FileSystem.from_uri(staged)
+        target = source[:source.rindex("-staged-")]
+        files.create_dir(target)
+        for batch in batches:
+            for folder, output in zip(*(column.to_pylist() for column in batch.columns)):
+                if files.get_file_info(f"{source}/_output={folder}").type != fs.FileType.NotFound:
+                    files.move(f"{source}/_output={folder}", f"{target}/{output}")
+            yield batch
+
+    names.mapInArrow(move, names.schema).write.format("noop").mode("overwrite").save()
+
+
 def processed_sink(clean: DataFrame, root: str, stamp: str, check=None) -> tuple[str, str]:
     """Write clean rows as Snappy Parquet, then a CSV twin made from that Parquet.
 
