@@ -23,7 +23,7 @@ def test_longest_site_rule_then_patterns(spark):
         "http://x.organic/": ("x.organic", "/", None, "allow"),
         "example.com/en/": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
-    pages = spark.createDataFrame([(u, "clash") for u in [*want, "http://x.org#y"]], "url string, rule string")
+    pages = spark.createDataFrame([(u, "clash", 1) for u in [*want, "http://x.org#y"]], "url string, rule string, best int")
     rows = url_filter.judge_urls(pages, rules).collect()
     assert len(rows) == len(want) + 1
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in rows} == want

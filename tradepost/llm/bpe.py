@@ -9,6 +9,7 @@ words that it lacks go through the merge rules.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
@@ -28,8 +29,12 @@ from pyspark.sql import types as T
 from tradepost.llm.words import chunks
 from tradepost.session import ship_package, shared_root
 
-# Words in the lexicon, and words whose ids a Python worker remembers at most.
-LEXICON, REMEMBERED = 100_000, 500_000
+# Words in the lexicon, and bytes of other words and ids that a Python worker remembers at most.
+LEXICON, REMEMBERED = 100_000, 48 << 20
+# What a remembered word takes besides its own bytes and those of its ids.
+PER_WORD = 200
+# Stands before a special token among the words of a text; no word has white space.
+SPECIAL = "\n"
 FILE = "word_bpe_49k.json"
 
 # White space as the tokenizer sees it; str.split() also breaks at these four.
@@ -76,7 +81,7 @@ class MergeRules:
         """Normalised words of a text; special tokens come as words of their own."""
         if "<|" in text and any(s in text for s in self.special):
             parts = regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text)
-            return [w for k, part in enumerate(parts) for w in ([part] if k % 2 else self._plain(part))]
+            return [w for k, part in enumerate(parts) for w in ([SPECIAL + part] if k % 2 else self._plain(part))]
         return self._plain(text)
 
     def _plain(self, text: str) -> list[str]:
@@ -90,10 +95,10 @@ class MergeRules:
 
     def encode(self, words: list[str]) -> list[bytes]:
         """Token ids of normalised words, as the bytes of 32-bit numbers."""
-        split = [(w,) if w.isalpha() or w in self.special else self.pieces.findall(w) for w in words]
+        split = [(w,) if w.isalpha() or w[0] == SPECIAL else self.pieces.findall(w) for w in words]
         pieces = list(set().union(*split))
         ids = dict(zip(pieces, self._merge([p.encode() for p in pieces])))
-        ids |= {w: np.int32(i).tobytes() for w, i in self.special.items()}
+        ids |= {SPECIAL + w: np.int32(i).tobytes() for w, i in self.special.items()}
         return [ids[own[0]] if len(own) == 1 else b"".join([ids[p] for p in own]) for own in split]
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -256,21 +261,26 @@ class Encoder:
     """Encodes batches of texts in one Python worker."""
 
     def __init__(self, rules: MergeRules, compiled: bytes):
-        self.rules, self.lexicon, self.known = rules, Lexicon(compiled), {}
+        self.rules, self.lexicon, self.known, self.held = rules, Lexicon(compiled), {}, 0
         self.offsets = (4 * self.lexicon.offsets).tolist()
         self.ids = self.lexicon.ids.astype(np.int32).tobytes()
 
-    def encode(self, texts: list[str | None]) -> pa.Array:
+    def rows(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of each text, as the bytes of 32-bit numbers."""
         split = [self.rules.words(text or "") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if self.held > REMEMBERED:
+            self.known, self.held = {}, 0
         new = [w for w in set().union(*split) if w not in self.known]
         places = self.lexicon.places([w.encode() for w in new]).tolist()
         unseen = [w for w, place in zip(new, places) if place < 0]
         self.known.update(zip(unseen, self.rules.encode(unseen)))
         self.known.update((w, self.ids[self.offsets[place]:self.offsets[place + 1]])
                           for w, place in zip(new, places) if place >= 0)
-        rows = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.held += sum(len(w) + len(self.known[w]) + PER_WORD for w in new)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def encode(self, texts: list[str | None]) -> pa.Array:
+        rows = self.rows(texts)
         offsets = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
@@ -286,7 +296,7 @@ def frequent_words(docs: DataFrame, rules: MergeRules, count: int = LEXICON) ->
         for batch in chunks(batches, "text"):
             for text in batch.column("text").to_pylist():
                 seen.update(rules.words(text or ""))
-            if len(seen) > REMEMBERED:
+            if len(seen) * PER_WORD > REMEMBERED:
                 yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values())],
                                                  ["word", "n"])
                 seen = Counter()
@@ -310,6 +320,45 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], FILE)
 
 
+def _prepared(docs: DataFrame, tokenizer: str):
+    """The rules and the compiled lexicon of frequent words, for all tasks."""
+    ship_package(docs.sparkSession)
+    rules = MergeRules(tokenizer)
+    words = frequent_words(docs, rules)
+    lexicon = compile_lexicon({w.encode(): ids for w, ids in zip(words, rules.encode(words))})
+    return docs.sparkSession.sparkContext.broadcast((rules, lexicon))
+
+
+def digests(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Number of token ids of every text, digest of the ids and digest of what they decode to.
+
+    Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids, one
+    space between them) and ``decoded_sha256``.  Texts are read as ``encode``
+    does.  Ids are never kept beyond their text, so this needs less memory than
+    encoding and digesting one after the other.
+    """
+    shared = _prepared(docs, tokenizer)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(*shared.value)
+        numbers, tokens = list(map(str, range(len(encoder.rules.tokens)))), encoder.rules.tokens
+        for batch in chunks(batches, "text"):
+            out: list[tuple[int, str, str]] = []
+            for row in encoder.rows(batch.column("text").to_pylist()):
+                ids = memoryview(row).cast("i").tolist()
+                out.append((len(ids), *(hashlib.sha256(" ".join(map(names.__getitem__, ids)).encode()).hexdigest()
+                                        for names in (numbers, tokens))))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array([o[k] for o in out], kind) for k, kind in
+                                           enumerate((pa.int64(), pa.string(), pa.string())))],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    key = T.StructField("doc_id", docs.schema["doc_id"].dataType)
+    return docs.select("doc_id", "text").mapInArrow(run, T.StructType([
+        key, T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
+        T.StructField("decoded_sha256", T.StringType())]))
+
+
 def encode(docs: DataFrame, tokenizer: str, column: str = "ids") -> DataFrame:
     """Add the token ids of every text as an ``array<int>`` column.
 
@@ -317,12 +366,7 @@ def encode(docs: DataFrame, tokenizer: str, column: str = "ids") -> DataFrame:
     is already called ``column`` is replaced.  A null, empty or blank text has
     no ids.  Special tokens written out in a text are read as such.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    rules = MergeRules(tokenizer)
-    words = frequent_words(docs, rules)
-    lexicon = compile_lexicon({w.encode(): ids for w, ids in zip(words, rules.encode(words))})
-    shared = spark.sparkContext.broadcast((rules, lexicon))
+    shared = _prepared(docs, tokenizer)
     docs = docs.drop(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

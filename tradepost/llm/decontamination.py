@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,11 @@ def _split(text: str) -> tuple[str, str]:
     return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (text, text)
 
 
+def _words(batch: pa.RecordBatch) -> Words:
+    """Words of a batch's texts in lower case, letters beyond ASCII included."""
+    return Words(pc.utf8_lower(batch.column("text")), bare=True)
+
+
 def _share(wanted: np.ndarray, there: np.ndarray) -> float:
     return float(np.isin(wanted, there).mean()) if len(wanted) else 1.0
 
@@ -54,7 +60,7 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], texts: list[str]):
         same: dict[str, list[int]] = {}
-        for number, text in zip(ids, texts):
+        for number, text in zip(ids, pc.utf8_lower(pa.array(texts, pa.string())).to_pylist()):
             same.setdefault(text, []).append(number)
         texts, self.ids = list(same), list(same.values())
         words = Words(pa.array(texts, pa.string()), bare=True)
@@ -193,7 +199,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches, "text"):
                 found = [(doc, number, *rest)
-                         for doc, item, *rest in index.value.search(Words(batch.column("text"), bare=True))
+                         for doc, item, *rest in index.value.search(_words(batch))
                          for number in index.value.ids[item]]
                 ids = batch.column("doc_id").take(pa.array([f[0] for f in found], pa.int64()))
                 items = pa.array([f[1] for f in found], pa.int64())
@@ -212,7 +218,7 @@ def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches, "text"):
                 clean = np.ones(batch.num_rows, bool)
-                clean[[f[0] for f in index.value.search(Words(batch.column("text"), bare=True))]] = False
+                clean[[f[0] for f in index.value.search(_words(batch))]] = False
                 yield batch.filter(pa.array(clean))
 
         docs = docs.mapInArrow(run, docs.schema)

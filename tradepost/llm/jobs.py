@@ -76,13 +76,7 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's token ids, and digest of their decoding."""
-    tokenizer = bpe.tokenizer_path()
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, tokenizer)
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+    return bpe.digests(_table(spark, folder, "documents").select("doc_id", "text"), bpe.tokenizer_path())
 
 
 def tokenize_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,9 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradepost.llm.frames import sample_each
 from tradepost.llm.words import CHUNK_BYTES, Words
 from tradepost.session import ship_package
 
@@ -212,10 +213,8 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     language are left out.  The sample is drawn by a hash of the id;
     its ids, bounded by ``sample``, go to every task.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang")
-              .distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
-              .drop("place"))
+    known = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang").distinct()
+    chosen = sample_each(known, "lang", "doc_id", sample)
     rows = docs.join(F.broadcast(chosen), ["doc_id", "lang"]).orderBy("doc_id", "text").select("text", "lang").toArrow()
     return fit(rows.column("text"), rows.column("lang").to_pylist())
 

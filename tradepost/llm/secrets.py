@@ -16,11 +16,12 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradepost.llm.frames import free_name, sample_each
 from tradepost.llm.words import chunks
-from tradepost.session import ship_package
+from tradepost.session import shared_root, ship_package
 
 KINDS = ("assign", "access", "hex", "format")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -172,9 +173,9 @@ def labelled_credentials(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     a kind are returned, drawn by their hash.
     """
     ship_package(docs.sparkSession)
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    return (docs.select(F.col("text")).mapInArrow(_labelled, "kind string, value string").distinct()
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample).drop("place"))
+    shared_root(docs.sparkSession)
+    found = docs.select(F.col("text")).mapInArrow(_labelled, "kind string, value string").distinct().checkpoint()
+    return sample_each(found, "kind", "value", sample)
 
 
 def learn_formats(examples: DataFrame, sample: int = SAMPLE) -> SecretFormats:
@@ -182,10 +183,8 @@ def learn_formats(examples: DataFrame, sample: int = SAMPLE) -> SecretFormats:
 
     Values with other characters than ``A-Za-z0-9+/_=.-`` are ignored.
     """
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    rows = (examples.where(r"value rlike '^[A-Za-z0-9+/_=.-]+$' and kind is not null")
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
-            .orderBy("kind", "place").select("kind", "value").collect())
+    usable = examples.where(r"value rlike '^[A-Za-z0-9+/_=.-]+$' and kind is not null").select("kind", "value")
+    rows = sample_each(usable, "kind", "value", sample).orderBy("kind", F.xxhash64("value"), "value").collect()
     kinds: dict[str, list[str]] = {}
     for row in rows:
         kinds.setdefault(row.kind, []).append(row.value)
@@ -232,5 +231,6 @@ def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
 def redact(docs: DataFrame, formats: SecretFormats) -> DataFrame:
     """The documents with ``text`` redacted, other columns unchanged."""
-    found = docs.withColumn("_spans", secret_spans(F.col("text"), formats, docs))
-    return found.withColumn("text", redacted(F.col("text"), F.col("_spans"))).select(docs.columns)
+    spans = free_name(docs, "spans")
+    found = docs.withColumn(spans, secret_spans(F.col("text"), formats, docs))
+    return found.withColumn("text", redacted(F.col("text"), F.col(spans))).select(docs.columns)

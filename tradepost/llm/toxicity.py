@@ -17,9 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradepost.llm.frames import sample_each
 from tradepost.llm.words import CHUNK_BYTES, Words, chunks, mix
 from tradepost.session import ship_package
 
@@ -159,9 +160,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     than 0 and 1 are ignored; without any labelled document every score is near
     zero.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample))
+    labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
+    chosen = sample_each(labels, "toxic", "doc_id", sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow()
     return fit(rows.column("text"), rows.column("toxic").to_numpy())
 

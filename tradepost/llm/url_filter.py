@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradepost.llm.frames import free_name
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RULES = "rule string, pattern string, words array<string>, verdict string, site boolean"
 
@@ -86,10 +88,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     if not wordless.isEmpty():
         named = places.where("host != '' or path != ''")
         fitting = fitting.unionByName(named.join(F.broadcast(wordless), fits))
+    name = free_name(pages, "best")
     best = fitting.groupBy("host", "path").agg(
         F.min(F.struct((~F.col("site")).alias("last"), (-F.length("rule")).alias("size"), "rule", "verdict"))
-        .alias("best"))
+        .alias(name))
     return (pages.join(best, ["host", "path"], "left")
-            .withColumn("rule", F.when(~F.col("best.last"), F.col("best.rule")))
-            .withColumn("verdict", F.coalesce("best.verdict", F.lit(default)))
+            .withColumn("rule", F.when(~F.col(name)["last"], F.col(name)["rule"]))
+            .withColumn("verdict", F.coalesce(F.col(name)["verdict"], F.lit(default)))
             .select(*[c for c in pages.columns if c not in added], *added))

@@ -111,16 +111,15 @@ class Words:
         np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers[:n], out=self._sums[1:])
 
     def trimmed(self) -> tuple[np.ndarray, np.ndarray]:
-        """Word spans without up to eight punctuation marks at either end."""
-        start, end = self.start.copy(), self.end.copy()
-        tail = head = np.arange(len(start))
-        for _ in range(8):
-            tail = tail[(end[tail] > start[tail]) & ~_LETTER[self.data[end[tail] - 1]]]
-            end[tail] -= 1
-        for _ in range(8):
-            head = head[end[head] > start[head]]
-            head = head[~_LETTER[self.data[start[head]]]]
-            start[head] += 1
+        """Word spans without the punctuation marks at either end."""
+        if not len(self.start):
+            return self.start, self.end
+        letters = np.flatnonzero(_LETTER[self.data])
+        before = np.searchsorted(letters, self.end) - 1
+        after = np.searchsorted(letters, self.start)
+        filled = before >= after
+        start, end = self.start.copy(), self.start.copy()
+        start[filled], end[filled] = letters[after[filled]], letters[before[filled]] + 1
         return start, end
 
     @property
