@@ -76,7 +76,8 @@ def test_parquet_scan_rejects_a_file_without_a_column(spark):
         assert scans.parquet_scan(spark, out, LISTINGS_RAW).count() == rows.count()
         rows.drop(column).write.parquet(f"{out}/part=2")
         with pytest.raises(Exception, match=f"no column {column}"):
-            scans.parquet_scan(spark, out, LISTINGS_RAW).collect()
+            # Whatever columns are read afterwards.
+            scans.parquet_scan(spark, out, LISTINGS_RAW).count()
 
 
 def test_file_manifest_of_empty_folder(spark):

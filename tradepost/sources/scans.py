@@ -62,7 +62,11 @@ def json_records_scan(spark: SparkSession, path: str, schema: T.StructType | Non
 
 
 def check_parquet_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Fail if the files under ``path`` together lack a declared column or hold it in another type."""
+    """Fail if a file under ``path`` lacks a declared column or holds it in another type.
+
+    The merged footers show another type, or a column that no file has.  For one
+    that only some files lack, tasks look into every file's own footer.
+    """
     found = spark.read.option("mergeSchema", "true").parquet(path).schema
     have = {f.name: f.dataType for f in found.fields}
     problems = []
@@ -72,36 +76,31 @@ def check_parquet_schema(spark: SparkSession, path: str, schema: T.StructType) -
         elif have[f.name] != f.dataType:
             problems.append(f"{f.name} is {have[f.name].simpleString()}, "
                             f"declared {f.dataType.simpleString()}")
+    declared = set(schema.fieldNames())
+
+    def footers(batches):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+        for batch in batches:
+            rows = []
+            for name in batch.column("path").to_pylist():
+                files, file = fs.FileSystem.from_uri(name)
+                rows += [(name, column) for column in declared - set(pq.read_schema(file, filesystem=files).names)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in (0, 1)], ["path", "lacks"])
+
+    if not problems:
+        stored = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+        lacking = stored.mapInArrow(footers, "path string, lacks string").first()
+        problems += [f"{lacking.path} has no column {lacking.lacks}"] if lacking else []
     if problems:
         raise ValueError(f"schema mismatch in {path}: " + "; ".join(problems))
 
 
-# What the reader puts in place of a column that a file lacks, by column type.
-# No listing holds these values, so a row that shows one comes from such a file.
-ABSENT = {"string": "\u0001no such column\u0001", "bigint": -(1 << 63), "int": -(1 << 31)}
-
-
 def parquet_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet with a declared schema, failing on a file that does not match it.
-
-    The merged footers show a column of another type, or one that no file has.
-    A column that only some files lack shows while it is read: the reader fills
-    it with the column's existence default, here a mark from ``ABSENT``, and the
-    mark makes the job fail.  Text and whole-number columns are marked.
-    """
+    """Read Parquet with a declared schema, failing on a file that does not match it."""
     check_parquet_schema(spark, path, schema)
-    marked, columns = [], []
-    for f in schema.fields:
-        mark = ABSENT.get(f.dataType.simpleString())
-        if mark is None:
-            marked.append(f)
-            columns.append(F.col(f.name))
-            continue
-        default = f"'{mark}'" if isinstance(mark, str) else f"{mark}{'L' if mark < -(1 << 31) else ''}"
-        marked.append(T.StructField(f.name, f.dataType, f.nullable, {"EXISTS_DEFAULT": default}))
-        missing = F.raise_error(F.lit(f"a file in {path} has no column {f.name}")).cast(f.dataType)
-        columns.append(F.when(F.col(f.name) == F.lit(mark), missing).otherwise(F.col(f.name)).alias(f.name))
-    return spark.read.schema(T.StructType(marked)).parquet(path).select(columns)
+    return spark.read.schema(schema).parquet(path)
 
 
 def flatten_documents(docs: DataFrame) -> DataFrame:
