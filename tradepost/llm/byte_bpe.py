@@ -18,7 +18,7 @@ import base64
 import json
 import os
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,17 +47,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
 
 
-def literal_map(entries: dict[bytes, object], kind: str) -> Column:
-    """Entries as a literal, an array of maps with hexadecimal keys, for ``lookup``."""
-    maps: list[dict] = [{} for _ in range(MAPS)]
-    for key, value in entries.items():
-        maps[zlib.crc32(key) % MAPS][key.hex().upper()] = value
-    return F.from_json(F.lit(json.dumps(maps)), f"array<map<string,{kind}>>")
+def literal_map(entries: Iterable[tuple[str, str]], kind: str) -> Column:
+    """Keys and their values in JSON as a literal, an array of maps for ``lookup``."""
+    maps: list[list[str]] = [[] for _ in range(MAPS)]
+    for key, value in entries:
+        maps[zlib.crc32(key.encode()) % MAPS].append(f"{json.dumps(key, ensure_ascii=False)}:{value}")
+    text = ",".join("{" + ",".join(entry) + "}" for entry in maps)
+    return F.from_json(F.lit(f"[{text}]"), f"array<map<string,{kind}>>")
 
 
 def lookup(maps: Column, key: Column) -> Column:
-    """The value under a binary key; null for a key that is not there."""
-    return F.get(maps, F.crc32(key).bitwiseAND(F.lit(MAPS - 1)).cast("int"))[F.hex(key)]
+    """The value under a key; null for a key that is not there."""
+    return F.get(maps, F.crc32(key.cast("binary")).bitwiseAND(F.lit(MAPS - 1)).cast("int"))[key]
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -75,12 +76,13 @@ class Merges:
         longest: dict[bytes, int] = {}
         for piece in self.ranks:
             longest[piece[:3]] = max(len(piece), longest.get(piece[:3], 0))
-        self.rules = literal_map({piece: {"rank": rank, "halves": "".join(map(self._sign, self._halves(piece, rank))),
-                                          "whole": self._sign(piece)}
-                                  for piece, rank in self.ranks.items() if len(piece) > 1},
-                                 "struct<rank:int,halves:string,whole:string>")
+        # By the bytes in hexadecimal form.
+        self.rules = literal_map(
+            ((piece.hex().upper(), json.dumps({"rank": rank, "halves": "".join(map(self._sign, self._halves(piece, rank))),
+                                               "whole": self._sign(piece)}))
+             for piece, rank in self.ranks.items() if len(piece) > 1), "struct<rank:int,halves:string,whole:string>")
         # Length of the longest token that begins with certain three bytes.
-        self.longest = literal_map(longest, "int")
+        self.longest = literal_map(((head.hex().upper(), str(size)) for head, size in longest.items()), "int")
 
     def _sign(self, piece: bytes) -> str:
         return chr(self.ranks[piece] + 1)
@@ -104,9 +106,9 @@ class Merges:
         data, size = word.cast("binary"), F.octet_length(word)
 
         def tokens_at(at: Column) -> Column:
-            most = F.least(size - at + 1, F.coalesce(lookup(longest, F.substring(data, at, 3)), F.lit(2)))
+            most = F.least(size - at + 1, F.coalesce(lookup(longest, F.hex(F.substring(data, at, 3))), F.lit(2)))
             return F.transform(F.sequence(F.lit(2), F.greatest(F.lit(2), most)),
-                               lambda length: lookup(rules, F.substring(data, at, length)))
+                               lambda length: lookup(rules, F.hex(F.substring(data, at, length))))
 
         spans = F.flatten(F.transform(F.sequence(F.lit(1), size), tokens_at))
         single = F.translate(F.decode(data, "ISO-8859-1"), "".join(map(chr, range(256))),
@@ -146,12 +148,12 @@ def encode(docs: DataFrame, tokenizer: str, column: str = "ids") -> DataFrame:
     Nothing in a text is read as a special token.
     """
     merges = Merges(tokenizer)
-    known = frequent_words(docs, LEXICON).select(
-        "word", merges.using(lambda *literals: merges.fold(F.col("word"), *literals)).alias("ids")).collect()
-    lexicon = literal_map({row.word.encode(): row.ids for row in known}, "array<int>")
+    ids = merges.using(lambda *literals: merges.fold(F.col("word"), *literals))
+    known = frequent_words(docs, LEXICON).select("word", F.to_json(ids).alias("ids")).toArrow()
+    lexicon = literal_map(((w.as_py(), i.as_py()) for w, i in zip(known.column("word"), known.column("ids"))), "array<int>")
     return docs.withColumn(column, _with(lexicon, lambda known_ids: merges.using(lambda *literals: F.flatten(F.transform(
         words(F.col("text")),
-        lambda word: F.coalesce(lookup(known_ids, word.cast("binary")), merges.fold(word, *literals)))))))
+        lambda word: F.coalesce(lookup(known_ids, word), merges.fold(word, *literals)))))))
 
 
 def decode(ids: Column, tokenizer: str) -> Column:
