@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradepost.catalog import read_table, table_path
 from tradepost.jobs import AS_OF
 from tradepost.jobs import rules_sql as R
-from tradepost.operators import clean, profile, quality
+from tradepost.operators import clean, profile, quality, searches
 from tradepost.plans import flows
 from tradepost.session import fresh_dir
 
@@ -135,6 +135,11 @@ def price_drops(spark, base):
     return profile.price_drops(read_table(spark, base, "listings_detailed"))
 
 
+def keyword_plan(spark, base):
+    """Search keywords in the order in which each adds the most listings to those before it."""
+    return searches.keyword_plan(*[read_table(spark, base, t) for t in ("search_runs", "listings_raw", "listings_detailed")])
+
+
 def search_fill_rate(spark, base):
     """Searches, failures, items and share of the item limit filled, per flow and keyword."""
     return profile.search_fill_rate(read_table(spark, base, "search_runs"), _raw(spark, base))

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradepost.functions import text as X
-from tradepost.operators import clean, dedup, extract, filters, merge, profile, quality, warehouse as table
-from tradepost.schemas import CLEAN_COLUMNS, LISTINGS_RAW, PRODUCT_COLUMNS, WAREHOUSE
+from tradepost.operators import (clean, dedup, estimate, extract, filters, merge, profile, quality,
+                                 warehouse as table)
+from tradepost.schemas import (CLEAN_COLUMNS, DETAILED_COLUMNS, LISTINGS_DETAILED, LISTINGS_RAW, PRODUCT_COLUMNS, RAW_COLUMNS,
+                               WAREHOUSE)
 from tradepost.session import shared_root
 from tradepost.sources import scans, sinks, store
 
@@ -120,15 +122,40 @@ def tracked_snapshots(spark: SparkSession, detailed: DataFrame, root: str) -> Da
     """
     shared_root(spark)
     norm = filters.normalize_missing(detailed)
-    sinks.hourly_replace_sink(merge.hourly_snapshots(norm), f"{root}/hourly")
+    return _track(spark, norm, norm, root).select("day", *detailed.columns)
+
+
+def _track(spark: SparkSession, rows: DataFrame, merged: DataFrame, root: str) -> DataFrame:
+    """Store hourly snapshots of ``rows`` and the daily tables that ``merged`` rows give; returns the latter."""
+    sinks.hourly_replace_sink(merge.hourly_snapshots(rows), f"{root}/hourly")
     # The fold feeds both the daily tables and the merge statistics; it is
     # computed once and kept in the shared checkpoint folder.
-    folded = merge.fold_days(norm).checkpoint(eager=True)
-    sinks.daily_table_sink(merge.daily_merge(norm, folded=folded), f"{root}/daily")
-    merge.merge_stats(norm, folded=folded).write.mode("overwrite").parquet(f"{root}/reports/merge_stats")
-    profile.detail_coverage(norm).write.mode("overwrite").parquet(f"{root}/reports/detail_coverage")
-    return scans.read_partitioned(spark, f"{root}/daily", detailed.schema, ["day"]).select(
-        "day", *detailed.columns)
+    folded = merge.fold_days(merged).checkpoint(eager=True)
+    sinks.daily_table_sink(merge.daily_merge(merged, folded=folded), f"{root}/daily")
+    merge.merge_stats(rows, folded=folded).write.mode("overwrite").parquet(f"{root}/reports/merge_stats")
+    profile.detail_coverage(rows).write.mode("overwrite").parquet(f"{root}/reports/detail_coverage")
+    return scans.read_partitioned(spark, f"{root}/daily", LISTINGS_DETAILED, ["day"])
+
+
+def tracked_page_ingest(spark: SparkSession, pages: DataFrame, search_runs: DataFrame, detail_pages: DataFrame,
+                        root: str) -> DataFrame:
+    """The hourly tracking flow from stored search and detail pages.
+
+    Records take their details from the newest detail page fetched up to their
+    own run.  They are then stored and reported like those of
+    ``tracked_snapshots``.  Where several searches of a run find a listing, the
+    first counts, in the order of keyword, page and place on the page.
+    """
+    shared_root(spark)
+    # The records feed the choice of detail pages and the tables: pages are read once.
+    records = extract.listing_records(pages, search_runs, extract.DETAILED, carried=("keyword_rank", "page_no")).checkpoint()
+    described = filters.normalize_missing(extract.enrich_with_known_details(records, detail_pages)).withColumn(
+        "seq", _scrape_order()).checkpoint()
+    firsts = _first_across_keywords(described, ["keyword_rank", "page_no", "page_id", "pos"])
+    daily = _track(spark, described.select(DETAILED_COLUMNS), firsts.select(DETAILED_COLUMNS), root)
+    return daily.select("day", F.expr(f"seq div {PAGE_POSITIONS}").alias("page_id"),
+                        F.expr(f"seq % {PAGE_POSITIONS}").cast("int").alias("pos"),
+                        *[c for c in DETAILED_COLUMNS if c != "seq"])
 
 
 def _first_across_keywords(rows: DataFrame, order: list[str]) -> DataFrame:
@@ -315,6 +342,58 @@ def retention_delete(spark: SparkSession, objects: DataFrame, root: str, as_of:
                     (F.col("outcome") == "present").alias("present")))
 
 
+def raw_archive(spark: SparkSession, listings: DataFrame, root: str, as_of: dt.datetime, days: int = 30) -> DataFrame:
+    """Expired raw snapshots moved into one Parquet archive by day, returned as read back.
+
+    The snapshots are those that this run stores of ``listings`` itself; see
+    ``archive_snapshots``.
+    """
+    return archive_snapshots(store.OwnSnapshots(listings), root, as_of, days)
+
+
+def archive_snapshots(snapshots: store.OwnSnapshots, root: str, as_of: dt.datetime, days: int = 30) -> DataFrame:
+    """Move snapshots past the retention into ``archive/``, partitioned by day.
+
+    Only rows that the archive lacks are added, so archiving a snapshot again adds
+    nothing and a late one joins its day.  A snapshot is removed once all of its
+    rows are found in the archive.  ``reports/archive`` counts the snapshots and
+    rows that were moved, and the snapshots held back.
+    """
+    day = F.substring("run_id", 1, 8)
+    date = F.when(day.rlike("^[0-9]{8}$"), F.try_to_date(day, "yyyyMMdd"))
+    expired = snapshots.rows().where(scans.is_expired(date, as_of, days))
+    spark, path = expired.sparkSession, f"{root}/archive"
+    rows = filters.normalize_missing(expired).select(day.alias("day"), *RAW_COLUMNS).distinct().checkpoint()
+    touched = [r.day for r in rows.select("day").distinct().collect()]
+    # An archive without rows is one too.
+    rows.limit(0).write.mode("append").partitionBy("day").parquet(path)
+
+    def archived() -> DataFrame:
+        return scans.read_partitioned(spark, path, LISTINGS_RAW, ["day"]).select("day", *RAW_COLUMNS)
+
+    # Only the days of these snapshots are read.
+    lacking = rows.subtract(archived().where(F.col("day").isin(touched)))
+    lacking.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
+    held = rows.subtract(archived().where(F.col("day").isin(touched))).select("run_id").distinct().checkpoint()
+    moved = rows.join(held, "run_id", "left_anti")
+    snapshots.remove(moved)
+    _write_report(moved.agg(F.count_distinct("run_id").alias("snapshots"), F.count("*").alias("rows"))
+                  .withColumn("held_back", F.lit(held.count())), f"{root}/reports/archive")
+    return archived()
+
+
+def price_estimate(spark: SparkSession, warehouse: DataFrame, root: str) -> DataFrame:
+    """A fair price for every warehouse listing.
+
+    ``reports/price_estimate`` holds the error on held-out listings beside that of
+    the median price of their phone model.
+    """
+    estimate.estimate_prices(warehouse).write.mode("overwrite").parquet(f"{root}/estimates")
+    estimates = spark.read.parquet(f"{root}/estimates")
+    _write_report(estimate.estimate_errors(warehouse, estimates), f"{root}/reports/price_estimate")
+    return estimates
+
+
 def run_summary(spark: SparkSession, search_runs: DataFrame, listings: DataFrame, root: str,
                 source: str) -> DataFrame:
     """The summary of each scrape run, stored with where its rows came from and where it went."""

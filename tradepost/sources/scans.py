@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,13 +192,16 @@ def snapshot_dates(objects: DataFrame, bucket: str = RAW_BUCKET, prefix: str = "
             .select("key", X.snapshot_file_date("key").alias("file_date")))
 
 
+def is_expired(file_date: Column, as_of, days: int = 30) -> Column:
+    """Whether a date's midnight is before ``as_of - days``; false without a date."""
+    cutoff = F.timestamp_add("DAY", F.lit(-days), X.timestamp_literal(as_of))
+    return file_date.isNotNull() & (file_date.cast("timestamp_ntz") < cutoff)
+
+
 def expiry(dated: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Keep or expire dated objects: expired when the date's midnight is before ``as_of - days``."""
-    cutoff = F.timestamp_add("DAY", F.lit(-days), X.timestamp_literal(as_of))
-    midnight = F.col("file_date").cast("timestamp_ntz")
-    expired = F.col("file_date").isNotNull() & (midnight < cutoff)
     return dated.select("key", "file_date",
-                        F.when(expired, F.lit("expire")).otherwise(F.lit("keep")).alias("verdict"))
+                        F.when(is_expired(F.col("file_date"), as_of, days), F.lit("expire")).otherwise(F.lit("keep")).alias("verdict"))
 
 
 def retention_verdicts(objects: DataFrame, as_of, days: int = 30,

@@ -1,4 +1,4 @@
-"""An object store of a job's own: objects are written, looked up and deleted by tasks.
+"""Stores of a job's own, whose objects tasks write, look up and delete.
 
 The store is a folder that the job makes for itself.  Objects are known by bucket
 and key; their files are named by a digest of both, so nothing that stands in the
@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradepost.schemas import LISTINGS_RAW
 from tradepost.session import fresh_dir
+from tradepost.sources import scans, sinks
 
 OUTCOME = "bucket string, key string, outcome string, reason string"
 
@@ -90,3 +92,43 @@ class OwnStore:
         reason, and the others are deleted all the same.
         """
         return self._each(objects, _look_up if dry_run else _remove)
+
+
+class OwnSnapshots:
+    """Raw snapshots written by this run, one CSV snapshot per scrape run; only these can be removed."""
+
+    def __init__(self, listings: DataFrame):
+        """Store a snapshot for each ``run_id`` of ``listings``."""
+        self._spark = listings.sparkSession
+        self._root = fresh_dir(self._spark, "raw")
+        self.add(listings)
+
+    def add(self, listings: DataFrame) -> None:
+        """Store snapshots of more runs; an earlier snapshot of the same run is replaced."""
+        sinks.csv_snapshot_sink(listings.select(LISTINGS_RAW.fieldNames()), self._root)
+
+    def rows(self) -> DataFrame:
+        """Rows of all snapshots as stored."""
+        return scans.read_partitioned(self._spark, self._root, LISTINGS_RAW, ["run_id"], "csv").select(
+            LISTINGS_RAW.fieldNames())
+
+    def remove(self, runs: DataFrame) -> None:
+        """Remove the snapshots of the given ``run_id`` values.
+
+        The files are those that reading the store finds.  One that is gone
+        already is no error, so a task may be repeated.
+        """
+        stored = scans.read_partitioned(self._spark, self._root, LISTINGS_RAW, ["run_id"], "csv")
+        found = stored.select("run_id", F.col("_metadata.file_path").alias("file")).distinct()
+        files = found.join(runs.select("run_id").distinct(), "run_id", "left_semi").select("file").checkpoint()
+
+        def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            from pyarrow import fs
+            for batch in batches:
+                for name in batch.column("file").to_pylist():
+                    system, path = fs.FileSystem.from_uri(name)
+                    if system.get_file_info(path).is_file:
+                        system.delete_file(path)
+                yield batch
+
+        files.mapInArrow(delete, "file string").write.format("noop").mode("overwrite").save()
