@@ -3,7 +3,9 @@
 Vectors are packed into blocks that lie dimension by dimension.  Every block of
 queries meets every block of candidates in one task.  There, scores grow by a
 few dimensions at a time, and a candidate is dropped once its score and the most
-that its remaining dimensions can add stay below the query's threshold.
+that its remaining dimensions can add stay below the query's threshold.  The
+threshold rises on the way: the candidates that lead so far are scored to the end
+at once, and their last place is what all others have to reach.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from pyspark.sql import functions as F
 from tradepost.session import ship_package, shared_root
 
 # Vectors in a block of candidates and of queries; dimensions added at a time.
-CANDIDATES, QUERIES, STEP = 8192, 512, 16
+CANDIDATES, QUERIES, STEP = 8192, 512, 8
+# Leading candidates scored to the end ahead of the others, for each result asked for.
+LEADERS = 8
 
 BLOCK = "block long, ids binary, size int, vectors binary"
 
@@ -43,6 +47,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors = np.zeros((size, len(ids)), np.int64)
         for k, row in enumerate(rows):
             vectors[:len(row), k] = row
+        # Blocks are copied for every block they meet: keep them small.
+        low, high = vectors.min(initial=0), vectors.max(initial=0)
+        vectors = vectors.astype(next(t for t in (np.int16, np.int32, np.int64)
+                                      if np.iinfo(t).min <= low and high <= np.iinfo(t).max))
         yield pa.RecordBatch.from_arrays(
             [pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([np.array(ids, np.int64).tobytes()]),
              pa.array([size], pa.int32()), pa.array([vectors.tobytes()])], ["block", "ids", "size", "vectors"])
@@ -77,11 +85,15 @@ def best(queries: np.ndarray, vectors: np.ndarray, count: int, floor: np.ndarray
     left, own = rest(columns), rest(rows)
     out = []
     for k in range(queries.shape[1]):
-        alive, score = np.arange(n), np.zeros(n)
+        alive, score, least = np.arange(n), np.zeros(n), floor[k]
         for number, at in enumerate(steps):
             part = columns[at:at + STEP] if len(alive) == n else columns[at:at + STEP, alive]
             score = score + rows[at:at + STEP, k] @ part
-            keep = score + own[number, k] * left[number, alive] * (1 + 1e-9) + 1e-3 >= floor[k]
+            # After 1, 2, 4, 8 ... steps.
+            if len(alive) > LEADERS * count and number & (number + 1) == 0:
+                lead = alive[np.argpartition(score, -LEADERS * count)[-LEADERS * count:]]
+                least = max(least, np.partition(rows[:, k] @ columns[:, lead], -count)[-count])
+            keep = score + own[number, k] * left[number, alive] * (1 + 1e-9) + 1e-3 >= least
             if not keep.all():
                 alive, score = alive[keep], score[keep]
         if len(alive) > count:
@@ -93,7 +105,8 @@ def best(queries: np.ndarray, vectors: np.ndarray, count: int, floor: np.ndarray
 
 
 def _matrix(ids: bytes, size: int, vectors: bytes, dimensions: int) -> np.ndarray:
-    block = np.frombuffer(vectors, np.int64).reshape(size, len(ids) // 8)
+    count = len(ids) // 8
+    block = np.frombuffer(vectors, f"i{len(vectors) // (size * count) if size else 8}").reshape(size, count)
     return np.vstack([block, np.zeros((dimensions - size, block.shape[1]), np.int64)])
 
 
