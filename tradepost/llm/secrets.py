@@ -12,7 +12,9 @@ ordinary writing does.
 from __future__ import annotations
 
 import math
+import random
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -45,6 +47,16 @@ _CLASSES = {c: k for k, group in enumerate(("abcdef", "ghijklmnopqrstuvwxyz", "A
                                             "0123456789", "+/_=-.")) for c in group}
 _END, _SYMBOLS = 6, 7
 
+_LETTERS_DIGITS = string.ascii_letters + string.digits
+# Published forms of credentials that no pattern above finds: beginning, characters that follow, and their number.
+PUBLISHED = {
+    "code host token": ("ghp_", _LETTERS_DIGITS, 36),
+    "session key": ("ASIA", string.ascii_uppercase + string.digits, 16),
+    "cloud secret": ("", _LETTERS_DIGITS + "+/", 40),
+    "payment key": ("sk_live_", _LETTERS_DIGITS, 24),
+    "maps key": ("AIza", _LETTERS_DIGITS + "_-", 35),
+}
+
 
 class Automaton:
     """A probabilistic automaton inferred by merging compatible prefix-tree states."""
@@ -62,15 +74,19 @@ class Automaton:
                     self.counts.append([0] * _SYMBOLS)
                 state = self.next[state][symbol]
             self.counts[state][_END] += 1
-        self._merge_states()
+        kept = self._merge_states()
+        place = {state: k for k, state in enumerate(kept)}
+        self.next = [{symbol: place[target] for symbol, target in self.next[state].items()} for state in kept]
+        self.counts = [self.counts[state] for state in kept]
         self.costs = [[math.log((n + 0.1) / (sum(row) + 0.1 * _SYMBOLS)) for n in row] for row in self.counts]
 
-    def _merge_states(self) -> None:
+    def _merge_states(self) -> list[int]:
+        """Merge compatible states; returns those that are left."""
         kept = [0]
         while True:
             edge = [(-sum(self.counts[t]), t, s, c) for s in kept for c, t in self.next[s].items() if t not in kept]
             if not edge:
-                return
+                return kept
             _, state, parent, symbol = min(edge)
             twin = next((k for k in kept if self._compatible(k, state)), None)
             if twin is None:
@@ -129,7 +145,8 @@ class SecretFormats:
 
     def __init__(self, credentials: dict[str, list[str]], ordinary: list[str]):
         self.formats = [Automaton(examples) for examples in credentials.values() if examples]
-        self.ordinary = Automaton(ordinary)
+        # Texts in capitals hold the same words.
+        self.ordinary = Automaton([*ordinary, *map(str.upper, ordinary)])
 
     def margin(self, text: str) -> float:
         """Mean log-likelihood ratio per character of the best credential format."""
@@ -165,17 +182,26 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["kind", "value"])
 
 
+def published_credentials(count: int = SAMPLE) -> list[tuple[str, str]]:
+    """Made-up credentials of every published form, the same in each call, as kind and value."""
+    rng = random.Random(0)
+    return [(kind, start + "".join(rng.choices(characters, k=size)))
+            for kind, (start, characters, size) in PUBLISHED.items() for _ in range(count)]
+
+
 def labelled_credentials(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Examples to learn formats from: ``kind`` and ``value``.
 
     Credentials carry the kind of the pattern that finds them; long words of
     texts without any are ``ordinary``.  At most ``sample`` different values of
-    a kind are returned, drawn by their hash.
+    a kind are returned, drawn by their hash.  As many are made up after each
+    published form.  Callers who have real ones of more kinds can add them.
     """
     ship_package(docs.sparkSession)
     shared_root(docs.sparkSession)
     found = docs.select(F.col("text")).mapInArrow(_labelled, "kind string, value string").distinct().checkpoint()
-    return sample_each(found, "kind", "value", sample)
+    made = docs.sparkSession.createDataFrame(published_credentials(sample), "kind string, value string")
+    return sample_each(found, "kind", "value", sample).select("kind", "value").unionByName(made)
 
 
 def learn_formats(examples: DataFrame, sample: int = SAMPLE) -> SecretFormats:
