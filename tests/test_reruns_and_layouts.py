@@ -1,13 +1,18 @@
 """Tables stored as one file or as a folder, repeated jobs and incomplete batches."""
 
+import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradepost.catalog import read_table
 from tradepost.jobs import flows as jobs
 from tradepost.operators import quality
 from tradepost.plans import flows
 from tradepost.schemas import LISTINGS_DETAILED, LISTINGS_RAW
+from tradepost.session import fresh_dir
 from tradepost.sources import scans, sinks
 
 
@@ -57,3 +62,25 @@ def test_a_repeated_stamp_replaces_its_result(spark, tmp_path):
     for value in (1, 2):
         path, _ = sinks.processed_sink(spark.range(value).withColumn("x", F.lit(value)), str(tmp_path), "stamp")
     assert [r.x for r in spark.read.parquet(path).collect()] == [2, 2]
+
+
+@pytest.mark.parametrize("flow", ["basic_ingest"])
+def test_page_ids_may_be_large(spark, root, flow):
+    pages, runs, details, warehouse = (read_table(spark, os.path.join(root, "sf0.001"), t) for t in (
+        "search_pages", "search_runs", "detail_pages", "warehouse_listings"))
+    further = {"basic_ingest": lambda out: (out,), "full_etl": lambda out: (warehouse, out, dt.datetime(2026, 1, 1)),
+               "tracked_page_ingest": lambda out: (details, out)}[flow]
+    results = []
+    for shift in (0, 10 ** 17):
+        moved = pages.withColumn("page_id", F.col("page_id") + shift)
+        rows = getattr(flows, flow)(spark, moved, runs, *further(fresh_dir(spark, "large_ids")))
+        if "page_id" in rows.columns:
+            rows = rows.withColumn("page_id", F.col("page_id") - shift)
+        results.append(sorted(map(str, rows.collect())))
+    assert results[0] == results[1] and results[0]
+
+
+def test_pages_are_numbered_in_the_order_of_their_ids(spark):
+    ids = [7 * 10 ** 15 * k - 10 ** 17 for k in range(50)]
+    pages = spark.createDataFrame([(k,) for k in [*reversed(ids), ids[3], None]], "page_id long").repartition(7)
+    assert dict(flows._page_numbers(pages).collect()) == {k: at for at, k in enumerate(ids, 1)}
