@@ -64,7 +64,7 @@ def test_a_repeated_stamp_replaces_its_result(spark, tmp_path):
     assert [r.x for r in spark.read.parquet(path).collect()] == [2, 2]
 
 
-@pytest.mark.parametrize("flow", ["basic_ingest", "full_etl"])
+@pytest.mark.parametrize("flow", ["basic_ingest", "full_etl", "tracked_page_ingest"])
 def test_page_ids_may_be_large(spark, root, flow):
     pages, runs, details, warehouse = (read_table(spark, os.path.join(root, "sf0.001"), t) for t in (
         "search_pages", "search_runs", "detail_pages", "warehouse_listings"))
