@@ -11,10 +11,10 @@ groups, and the smallest id of a group stands for it.
    one of the second, so ``2 * BANDS * ROWS`` minimum values serve
    ``BANDS ** 2`` tables.  A pair at similarity 0.8 misses all of them with a
    probability of 9 in 100,000; closer pairs do so far more rarely.
-3. Within a table entry every class is paired with the first one and with its
-   neighbour in the order of its other hashes, never with all.  So classes that
-   are alike meet even where a common passage brings many others into the
-   entry.  Pairs whose minimum values agree widely join classes into families.
+3. Within a table entry all classes are compared, save those that hang together
+   already.  Pairs whose minimum values agree widely join classes into families.
+   A bucket of very many classes is cut into blocks, and every two blocks are
+   looked at together, so no pair of it is left out.
 4. Families are compared exhaustively on their full shingle sets, in blocks of
    bounded size that go to different tasks.
 """
@@ -38,8 +38,8 @@ HASHES = 2 * BANDS * ROWS
 # enough below 0.8 that no pair to be linked is lost by chance, and above what
 # a passage common to many documents gives them.
 FAMILY_SHARE = 0.6
-# Rows of one bucket that are looked at together with the next batch.
-WINDOW = 1 << 15
+# Rows of a bucket above which it is cut into blocks; a task holds two of them.
+BUCKET_BLOCK = 1 << 14
 # Documents of a family that one task compares with as many others.
 BLOCK = 512
 
@@ -88,11 +88,10 @@ def _sketch(size: int):
 def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each hash of the first collection, with one byte of every minimum value.
 
-    The bytes of the second collection come first, turned by one hash from row
-    to row, so every table sorts its documents by other hashes.
+    The bytes of the second collection come first.
     """
     half = BANDS * ROWS
-    turns = np.stack([np.r_[half + (np.arange(half) + ROWS * k) % half, :half] for k in range(BANDS)])
+    turned = np.r_[half:HASHES, :half]
     for batch in batches:
         for at in range(0, batch.num_rows, 2000):
             part = batch.slice(at, 2000)
@@ -102,50 +101,95 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(ROWS):
                 value = mix(value ^ groups[:, :, k]) + np.uint64(k + 1)
             buckets = mix(value + np.arange(BANDS, dtype=np.uint64))
-            codes = (minimums * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)[:, turns]
+            codes = (minimums * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)[:, turned]
             ids = np.repeat(part.column("doc_id").to_numpy(zero_copy_only=False), BANDS)
             yield pa.RecordBatch.from_arrays(
-                [_long(buckets.ravel()), _long(ids), _binary(codes.reshape(-1, HASHES))], ["bucket", "doc", "code"])
+                [_long(buckets.ravel()), _long(ids), _binary(np.repeat(codes, BANDS, axis=0))], ["bucket", "doc", "code"])
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give the rows ``a`` and ``b``, and all that hang on them, the smallest root among them."""
+    while len(a):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root[:] = root[root]
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+
+
+def _near(codes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether two rows have most minimum values in common, for each pair."""
+    return np.concatenate([(codes[a[at:at + 50_000]] == codes[b[at:at + 50_000]]).mean(axis=1) >= FAMILY_SHARE
+                           for at in range(0, len(a), 50_000)] or [np.zeros(0, bool)])
 
 
 def _pairs(buckets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that share a table entry: each with the entry's first and the one before it."""
-    n, found = len(buckets), [np.zeros(0, np.int64)]
+    """Links that join all rows which share a table entry and most minimum values.
+
+    Each row of an entry in turn is compared with those after it, unless both
+    hang together by earlier links.  An entry is done when all of its rows do.
+    """
+    n, found = len(buckets), []
+    root = np.arange(n)
     for k in range(BANDS):
-        turned = np.ascontiguousarray(codes[:, (np.arange(16) + ROWS * k) % (BANDS * ROWS)])
-        turned = turned.view(">u8").astype(np.uint64)
-        order = np.lexsort([turned[:, 1], turned[:, 0], buckets])
-        bucket, tail = buckets[order], turned[order, 0] >> np.uint64(64 - 8 * ROWS)
-        opens = np.r_[True, (bucket[1:] != bucket[:-1]) | (tail[1:] != tail[:-1])]
-        head = np.maximum.accumulate(np.where(opens, np.arange(n), 0))
-        rest = np.flatnonzero(~opens)
-        found += [order[rest] * n + order[rest - 1], order[rest] * n + order[head[rest]]]
-    pairs = np.unique(np.concatenate(found))
-    return pairs // n, pairs % n
+        tail = codes[:, ROWS * k:ROWS * (k + 1)].astype(np.int64) @ (1 << 8 * np.arange(ROWS))
+        order = np.lexsort([tail, buckets])
+        opens = np.r_[True, (np.diff(buckets[order]) != 0) | (np.diff(tail[order]) != 0)]
+        entry = np.cumsum(opens) - 1
+        lead = np.flatnonzero(opens)[entry]
+        live = np.flatnonzero(~opens)
+        while len(live):
+            a, b = order[lead[live]], order[live]
+            apart = np.flatnonzero(root[a] != root[b])
+            near = apart[_near(codes, a[apart], b[apart])]
+            if len(near):
+                found.append((a[near], b[near]))
+                _join(root, a[near], b[near])
+            # The next row of each entry that still holds rows apart takes the lead.
+            open_entries = np.unique(entry[live[root[a] != root[b]]])
+            live = live[np.isin(entry[live], open_entries)]
+            lead[live] += 1
+            live = live[lead[live] < live]
+    return tuple(np.concatenate([np.zeros(0, np.int64), *(pair[side] for pair in found)]) for side in (0, 1))
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents that share a table entry and most minimum values.
+    """Links between documents that share a table entry and most minimum values.
 
-    Rows come sorted by bucket and code.  A bucket that goes on in the next
-    batch is carried over, up to its last ``WINDOW`` rows.
+    Rows come sorted by bucket.  The last bucket of a batch waits for the rest of its rows.
     """
-    buckets, docs, codes = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, HASHES), np.uint8)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        buckets = np.concatenate([buckets, batch.column("bucket").to_numpy()])
-        docs = np.concatenate([docs, batch.column("doc").to_numpy()])
-        codes = np.concatenate([codes, _matrix(batch.column("code"), np.uint8, HASHES)])
+    def links(buckets: np.ndarray, docs: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
         equal = buckets[1:] == buckets[:-1]
         shared = np.flatnonzero(np.r_[equal, False] | np.r_[False, equal])
         if len(shared):
-            a, b = (shared[side] for side in _pairs(buckets[shared], codes[shared]))
-            near = np.concatenate([(codes[a[at:at + 50_000]] == codes[b[at:at + 50_000]]).mean(axis=1) >= FAMILY_SHARE
-                                   for at in range(0, len(a), 50_000)] or [np.zeros(0, bool)])
-            yield pa.RecordBatch.from_arrays([_long(docs[a[near]]), _long(docs[b[near]])], ["a", "b"])
-        start = max(np.searchsorted(buckets, buckets[-1]), len(buckets) - WINDOW)
-        buckets, docs, codes = buckets[start:], docs[start:], codes[start:]
+            a, b = (docs[shared[side]] for side in _pairs(buckets[shared], codes[shared]))
+            yield pa.RecordBatch.from_arrays([_long(a), _long(b)], ["a", "b"])
+
+    held = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, HASHES), np.uint8)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = (batch.column("bucket").to_numpy(), batch.column("doc").to_numpy(),
+                _matrix(batch.column("code"), np.uint8, HASHES))
+        held = tuple(np.concatenate(parts) for parts in zip(held, rows))
+        start = np.searchsorted(held[0], held[0][-1])
+        yield from links(*(part[:start] for part in held))
+        held = tuple(part[start:] for part in held)
+    yield from links(*held)
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """The rows with large buckets cut up: one new bucket for every two blocks of the old one."""
+    large = (rows.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_BLOCK).alias("blocks"))
+             .where("blocks > 1"))
+    return (rows.join(F.broadcast(large), "bucket", "left")
+            .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+            .withColumn("block", F.expr("pmod(xxhash64(doc), blocks)"))
+            .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+            .where("blocks = 1 or block <> other")
+            .select(F.expr("if(blocks = 1, bucket, xxhash64(bucket, least(block, other), greatest(block, other)))")
+                    .alias("bucket"), "doc", "code"))
 
 
 def _confirm(size: int, percent: int):
@@ -210,8 +254,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     classes = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class"))
     first = (filled.join(classes.select(F.col("class").alias("doc_id")).distinct(), "doc_id")
              .select("doc_id", "minimums"))
-    alike = (first.mapInArrow(_band_rows, "bucket long, doc long, code binary")
-             .repartition("bucket").sortWithinPartitions("bucket", "code", "doc")
+    alike = (_in_blocks(first.mapInArrow(_band_rows, "bucket long, doc long, code binary"))
+             .repartition("bucket").sortWithinPartitions("bucket", "doc")
              .mapInArrow(_alike, "a long, b long"))
     families = connected_components(alike)
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
