@@ -14,6 +14,7 @@ from tradepost.plans import flows
 from tradepost.schemas import LISTINGS_DETAILED, LISTINGS_RAW
 from tradepost.session import fresh_dir
 from tradepost.sources import scans, sinks
+from tradepost.streaming import snapshots
 
 
 def listing(schema, seq, run_id):
@@ -84,3 +85,14 @@ def test_pages_are_numbered_in_the_order_of_their_ids(spark):
     ids = [7 * 10 ** 15 * k - 10 ** 17 for k in range(50)]
     pages = spark.createDataFrame([(k,) for k in [*reversed(ids), ids[3], None]], "page_id long").repartition(7)
     assert dict(flows._page_numbers(pages).collect()) == {k: at for at, k in enumerate(ids, 1)}
+
+
+@pytest.mark.parametrize("job,schema", [(snapshots.raw_snapshot_stream, LISTINGS_RAW)])
+def test_waiting_files_are_taken_at_once(spark, tmp_path, job, schema):
+    rows = [listing(schema, k, f"2025110{1 + k % 2}_090000") for k in range(1, 9)]
+    spark.createDataFrame(rows, schema).repartition(4).write.parquet(f"{tmp_path}/in")
+    job(spark, f"{tmp_path}/in", f"{tmp_path}/out").awaitTermination()
+    assert [f.name for f in (tmp_path / "out/checkpoint/commits").glob("[0-9]*")] == ["0"]
+    if job is snapshots.raw_snapshot_stream:
+        # One snapshot for each run, however many files its rows came in.
+        assert len(list((tmp_path / "out/raw").glob("run_id=*/*.csv"))) == 2

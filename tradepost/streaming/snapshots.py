@@ -21,10 +21,17 @@ from tradepost.sources import scans, sinks
 from tradepost.schemas import LISTINGS_DETAILED, LISTINGS_RAW
 
 
-def _stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int,
+def _stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None,
             name_glob: str | None) -> DataFrame:
-    """Parquet files arriving in the folder ``source`` (optionally only names matching a glob)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """Parquet files arriving in the folder ``source`` (optionally only names matching a glob).
+
+    A micro-batch takes all files that wait, unless ``files_per_batch`` bounds
+    them.  A backlog of many files is then worked off at once, and what a batch
+    rewrites is not rewritten for each of them.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(source)
@@ -32,7 +39,7 @@ def _stream(spark: SparkSession, source: str, schema: T.StructType, files_per_ba
 
 def _land(batch: DataFrame, root: str, batch_id: int) -> None:
     """Write the batch's rows by day under its id; a replayed batch overwrites them."""
-    (batch.withColumn("day", X.day_of_run("run_id")).write.mode("overwrite")
+    (batch.withColumn("day", X.day_of_run("run_id")).hint("rebalance", "day").write.mode("overwrite")
      .partitionBy("day").parquet(f"{root}/landed/batch_id={batch_id}"))
 
 
@@ -148,7 +155,7 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_snapshot_stream(spark: SparkSession, source: str, root: str, name_glob: str | None = None,
-                        files_per_batch: int = 1,
+                        files_per_batch: int | None = None,
                         available_now: bool = True):
     """Land arriving raw rows as per-run CSV snapshots with the exactly-once file sink.
 
@@ -156,7 +163,8 @@ def raw_snapshot_stream(spark: SparkSession, source: str, root: str, name_glob:
     replayed micro-batch never adds rows; readers of the folder see only
     committed files.
     """
-    stream = _stream(spark, source, LISTINGS_RAW, files_per_batch, name_glob)
+    # Rows of a run are brought together first: each batch writes one file for it.
+    stream = _stream(spark, source, LISTINGS_RAW, files_per_batch, name_glob).repartition("run_id")
     writer = (stream.writeStream.format("csv").options(**sinks.CSV_WRITE)
               .partitionBy("run_id").option("path", f"{root}/raw")
               .option("checkpointLocation", f"{root}/checkpoint"))
