@@ -87,7 +87,9 @@ def test_pages_are_numbered_in_the_order_of_their_ids(spark):
     assert dict(flows._page_numbers(pages).collect()) == {k: at for at, k in enumerate(ids, 1)}
 
 
-@pytest.mark.parametrize("job,schema", [(snapshots.raw_snapshot_stream, LISTINGS_RAW), (snapshots.streaming_batch_gate, LISTINGS_RAW)])
+@pytest.mark.parametrize("job,schema", [(snapshots.raw_snapshot_stream, LISTINGS_RAW),
+                                        (snapshots.streaming_batch_gate, LISTINGS_RAW),
+                                        (snapshots.incremental_snapshots, LISTINGS_DETAILED)])
 def test_waiting_files_are_taken_at_once(spark, tmp_path, job, schema):
     rows = [listing(schema, k, f"2025110{1 + k % 2}_090000") for k in range(1, 9)]
     spark.createDataFrame(rows, schema).repartition(4).write.parquet(f"{tmp_path}/in")

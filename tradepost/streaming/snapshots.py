@@ -55,7 +55,7 @@ def _landed(spark: SparkSession, root: str, schema: T.StructType, days: list[str
 
 
 def incremental_snapshots(spark: SparkSession, source: str, root: str, name_glob: str | None = None,
-                          files_per_batch: int = 1, available_now: bool = True):
+                          files_per_batch: int | None = None, available_now: bool = True):
     """Fold arriving detailed runs into ``hourly/`` and ``daily/`` tables under ``root``.
 
     Each micro-batch lands its rows by day, then rebuilds the daily merge and
