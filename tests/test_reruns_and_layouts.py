@@ -3,13 +3,14 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradepost.catalog import read_table
 from tradepost.jobs import flows as jobs
-from tradepost.operators import quality
+from tradepost.operators import extract, quality
 from tradepost.plans import flows
 from tradepost.schemas import LISTINGS_DETAILED, LISTINGS_RAW
 from tradepost.session import fresh_dir
@@ -98,3 +99,14 @@ def test_waiting_files_are_taken_at_once(spark, tmp_path, job, schema):
     if job is snapshots.raw_snapshot_stream:
         # One snapshot for each run, however many files its rows came in.
         assert len(list((tmp_path / "out/raw").glob("run_id=*/*.csv"))) == 2
+
+
+def test_few_pages_are_held_at_a_time():
+    markup = '<div><a href="/marketplace/item/1/"><span>iPhone 12</span></a></div>'
+    pages = pa.record_batch({"page_id": range(100), "html": [markup] * 100})
+    fields = T.StructType([T.StructField("page_id", T.LongType())])
+    boxes = extract._box_reader(extract.ITEM_MARKER, ["page_id"], T.StructType(fields.fields + extract.BOX_FIELDS))
+    details = extract._detail_reader(["page_id"], T.StructType(fields.fields + extract.DETAIL_FIELDS), 51, 999)
+    for read in (boxes, details):
+        sizes = [batch.num_rows for batch in read([pages])]
+        assert sum(sizes) == 100 and max(sizes) <= extract.PAGES_AT_ONCE
