@@ -5,6 +5,7 @@ import os
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,3 +111,20 @@ def test_few_pages_are_held_at_a_time():
     for read in (boxes, details):
         sizes = [batch.num_rows for batch in read([pages])]
         assert sum(sizes) == 100 and max(sizes) <= extract.PAGES_AT_ONCE
+
+
+def test_csv_types_are_found_without_reading_whole_files(spark, tmp_path, monkeypatch):
+    """The types hold every value of all files; Spark's inference over whole files is not used."""
+    for run, price in (("a", "5"), ("b", "3000000000"), ("c", "")):
+        (tmp_path / f"in/run_id={run}").mkdir(parents=True)
+        (tmp_path / f"in/run_id={run}/part.csv").write_text(f'price,title,ok\n{price},"two\nlines",true\n')
+    asked = []
+    option = DataFrameReader.option
+    monkeypatch.setattr(DataFrameReader, "option", lambda self, key, value: asked.append(key) or option(self, key, value))
+    schema = T.StructType.fromDDL("run_id string, title string, price bigint, ok boolean")
+    found = scans.csv_scan_declared(spark, f"{tmp_path}/in", schema)
+    assert found.schema.simpleString() == schema.simpleString() and "inferSchema" not in asked
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", "two\nlines", 5, True), ("b", "two\nlines", 3000000000, True), ("c", "two\nlines", None, True)]
+    texts = spark.createDataFrame([("1", "x", "1.5", None), ("2", "3", "2", None)], "a string, b string, c string, d string")
+    assert scans.fitting_types(texts, texts.columns) == {"a": "int", "b": "string", "c": "double", "d": "int"}
