@@ -1,11 +1,11 @@
 """Byte-level BPE with Spark's own functions: ranked merges folded over the bytes of each distinct word.
 
 A word starts as a string with one character for each of its bytes, and every
-character stands for a token.  The pieces of the word that are tokens themselves
-are looked up in a literal map of ranks.  A fold then goes through them from the
-lowest rank on and puts one character in place of the two that make up the
-token.  A token always ranks above those it is made of, so one pass does all
-merges.
+character stands for a token.  The pieces of the word that may be tokens
+themselves are looked up in a literal table of merges.  A fold then goes through
+these from the lowest rank on and puts one character in place of the two that
+make up the token.  A token always ranks above those it is made of, so one pass
+does all merges.
 
 The distinct words of the corpus are counted, and the ids of the most frequent
 ones become a second literal map.  A word that it lacks is folded where it
@@ -34,6 +34,8 @@ PATTERN = (r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\p{IsWhite_Space}\p{L}
 LEXICON = 200_000
 # Spark searches a map key by key, so a literal map is an array of so many small ones.
 MAPS = 1 << 15
+# Places in the table of merges, and in that of the longest tokens.
+PLACES, HEADS = 1 << 18, 1 << 17
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -56,9 +58,14 @@ def literal_map(entries: Iterable[tuple[str, str]], kind: str) -> Column:
     return F.from_json(F.lit(f"[{text}]"), f"array<map<string,{kind}>>")
 
 
+def _place(table: Column, data: Column, size: int) -> Column:
+    """What stands in a table of ``size`` places where the CRC-32 of some bytes points."""
+    return F.get(table, F.crc32(data).bitwiseAND(F.lit(size - 1)).cast("int"))
+
+
 def lookup(maps: Column, key: Column) -> Column:
     """The value under a key; null for a key that is not there."""
-    return F.get(maps, F.crc32(key.cast("binary")).bitwiseAND(F.lit(MAPS - 1)).cast("int"))[key]
+    return _place(maps, key.cast("binary"), MAPS)[key]
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -67,22 +74,27 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 class Merges:
-    """The merges of a rank file, as literals."""
+    """The merges of a rank file, as literals.
+
+    A merge is a string of three characters: the token, then its two halves.
+    Merges are found by a checksum of the token's bytes alone.  Those of other
+    tokens that share it do no harm, since a word without a token's bytes never
+    holds its halves side by side.
+    """
 
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
         if max(self.ranks.values()) >= 0xD7FF:
             raise ValueError(f"{path} has more tokens than there are characters for them")
-        longest: dict[bytes, int] = {}
-        for piece in self.ranks:
-            longest[piece[:3]] = max(len(piece), longest.get(piece[:3], 0))
-        # By the bytes in hexadecimal form.
-        self.rules = literal_map(
-            ((piece.hex().upper(), json.dumps({"rank": rank, "halves": "".join(map(self._sign, self._halves(piece, rank))),
-                                               "whole": self._sign(piece)}))
-             for piece, rank in self.ranks.items() if len(piece) > 1), "struct<rank:int,halves:string,whole:string>")
+        rules, longest = [""] * PLACES, [0] * HEADS
+        for piece, rank in self.ranks.items():
+            if len(piece) > 1:
+                rules[zlib.crc32(piece) % PLACES] += "".join(map(self._sign, [piece, *self._halves(piece, rank)]))
+            head = zlib.crc32(piece[:3]) % HEADS
+            longest[head] = max(longest[head], len(piece))
+        self.rules = F.from_json(F.lit(json.dumps([rule or None for rule in rules], ensure_ascii=False)), "array<string>")
         # Length of the longest token that begins with certain three bytes.
-        self.longest = literal_map(((head.hex().upper(), str(size)) for head, size in longest.items()), "int")
+        self.longest = F.from_json(F.lit(json.dumps(longest)), "array<int>")
 
     def _sign(self, piece: bytes) -> str:
         return chr(self.ranks[piece] + 1)
@@ -105,16 +117,17 @@ class Merges:
         """Token ids of a word; the other arguments are the literals of these names."""
         data, size = word.cast("binary"), F.octet_length(word)
 
-        def tokens_at(at: Column) -> Column:
-            most = F.least(size - at + 1, F.coalesce(lookup(longest, F.hex(F.substring(data, at, 3))), F.lit(2)))
-            return F.transform(F.sequence(F.lit(2), F.greatest(F.lit(2), most)),
-                               lambda length: lookup(rules, F.hex(F.substring(data, at, length))))
+        def merges_at(at: Column) -> Column:
+            most = F.least(size - at + 1, _place(longest, F.substring(data, at, 3), HEADS))
+            return F.array_join(F.transform(F.sequence(F.lit(2), F.greatest(F.lit(2), most)),
+                                            lambda length: _place(rules, F.substring(data, at, length), PLACES)), "")
 
-        spans = F.flatten(F.transform(F.sequence(F.lit(1), size), tokens_at))
+        found = F.array_join(F.transform(F.sequence(F.lit(1), size), merges_at), "")
+        ranked = F.sort_array(F.array_distinct(F.regexp_extract_all(found, F.lit("(?s)..."), F.lit(0))))
         single = F.translate(F.decode(data, "ISO-8859-1"), "".join(map(chr, range(256))),
                              "".join(self._sign(bytes([k])) for k in range(256)))
-        merged = F.aggregate(F.sort_array(F.array_compact(spans)), single,
-                             lambda tokens, rule: F.replace(tokens, rule["halves"], rule["whole"]))
+        merged = F.aggregate(ranked, single, lambda tokens, rule: F.replace(
+            tokens, F.substring(rule, 2, 2), F.substring(rule, 1, 1)))
         return F.transform(F.split(merged, ""), lambda token: F.ascii(token) - 1)
 
 
